@@ -30,6 +30,17 @@ CLEAN_COLUMNS = FEED_COLUMNS
 ORDER_KEY = ("batch_id", "line_no")
 
 
+def typed_columns(params: Params = DEFAULT) -> dict[str, Column]:
+    """Parse expressions for the non-text fields of a landed line."""
+    return {
+        "date": parse_date("date", params.date_formats),
+        "age": parse_int("age"),
+        "quantity": parse_int("quantity"),
+        "price_per_unit": parse_decimal("price_per_unit", 12, 2),
+        "total_amount": parse_decimal("total_amount", 18, 2),
+    }
+
+
 def extract_feed(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Every landed line with typed values; unparsable values become null, no row is dropped.
 
@@ -37,19 +48,9 @@ def extract_feed(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
     ``params.date_formats``; ages and quantities are whole numbers; prices and
     totals are plain decimals held to two places (half away from zero).
     """
-    return raw.select(
-        "transaction_id",
-        parse_date("date", params.date_formats).alias("date"),
-        "customer_id",
-        "gender",
-        parse_int("age").alias("age"),
-        "product_category",
-        parse_int("quantity").alias("quantity"),
-        parse_decimal("price_per_unit", 12, 2).alias("price_per_unit"),
-        parse_decimal("total_amount", 18, 2).alias("total_amount"),
-        "region",
-        *LINEAGE_COLUMNS,
-    )
+    typed = typed_columns(params)
+    return raw.select(*[typed[c].alias(c) if c in typed else F.col(c)
+                        for c in (*FEED_COLUMNS, *LINEAGE_COLUMNS)])
 
 
 def _trimmed(parsed: DataFrame) -> DataFrame:
@@ -137,20 +138,17 @@ def quarantine_rows(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
     very many times is spread by the skew-aware join instead of sorted in one task.
     """
     raw_cols = list(raw.columns)
-    both = raw.select(
-        *raw_cols,
-        parse_date("date", params.date_formats).alias("_date"),
-        parse_int("quantity").alias("_q"),
-        parse_decimal("price_per_unit", 12, 2).alias("_p"),
-        parse_decimal("total_amount", 18, 2).alias("_t"),
-    )
+    typed = typed_columns(params)
+    both = raw.select(*raw_cols, *[typed[c].alias(f"_{c}") for c in
+                                   ("date", "quantity", "price_per_unit", "total_amount")])
     bad = both.filter(F.col("_date").isNull()).select(*raw_cols, F.lit("bad_date").alias("reason"))
     valid = both.filter(F.col("_date").isNotNull())
     first_key = valid.groupBy("transaction_id").agg(F.min(F.struct(*ORDER_KEY)).alias("_k"))
     matched = valid.join(first_key, "transaction_id")
     at_first = F.struct(*ORDER_KEY) == F.col("_k")
     later = matched.filter(~at_first).select(*raw_cols, F.lit("duplicate").alias("reason"))
-    ok = F.coalesce((F.col("_q") > 0) & (F.col("_p") > 0) & (F.col("_t") > 0), F.lit(False))
+    ok = F.coalesce((F.col("_quantity") > 0) & (F.col("_price_per_unit") > 0)
+                    & (F.col("_total_amount") > 0), F.lit(False))
     firsts = (matched.filter(at_first).groupBy(*raw_cols)
               .agg(F.count(F.lit(1)).alias("_copies"), F.first(ok).alias("_ok")))
     repeats = (firsts.withColumn("_n", F.explode(F.array_repeat(F.lit(1), (F.col("_copies") - 1).cast("int"))))
