@@ -1,6 +1,7 @@
 """DuckDB SQL stating what a query returns, one ``.sql`` file per query in
 ``salesmart/sql``. The files share the cleaning steps through ``_clean_prelude.sql``,
-which is prepended to each; tests compare each query with its SQL."""
+which is prepended to each, and statements over forecasts share ``_forecast_prelude.sql``.
+Tests compare each query with its SQL."""
 
 from __future__ import annotations
 
@@ -8,6 +9,9 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
 PRELUDE = "_clean_prelude.sql"
+FORECAST_PRELUDE = "_forecast_prelude.sql"
+# A statement that needs the forecasts defines CTE series(k, date, y) before this line.
+FORECAST_MARK = "-- FORECASTS"
 
 
 def reference_sql(name: str) -> str:
@@ -16,6 +20,10 @@ def reference_sql(name: str) -> str:
     if body.lstrip().upper().startswith("-- STANDALONE"):
         return body
     prelude = (SQL_DIR / PRELUDE).read_text().rstrip()
+    if FORECAST_MARK in body:
+        series, final = body.split(FORECAST_MARK, 1)
+        forecasts = (SQL_DIR / FORECAST_PRELUDE).read_text().rstrip()
+        return f"{prelude}\n{series.rstrip()}\n{forecasts}\n{final.strip()}"
     return f"{prelude}\n{body}"
 
 
