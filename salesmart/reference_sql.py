@@ -16,7 +16,11 @@ FORECAST_MARK = "-- FORECASTS"
 
 def reference_sql(name: str) -> str:
     """Complete DuckDB SQL for query ``name``."""
-    body = (SQL_DIR / f"{name}.sql").read_text()
+    return compose_sql((SQL_DIR / f"{name}.sql").read_text())
+
+
+def compose_sql(body: str) -> str:
+    """Prepend the shared steps a statement body builds on."""
     if body.lstrip().upper().startswith("-- STANDALONE"):
         return body
     prelude = (SQL_DIR / PRELUDE).read_text().rstrip()
