@@ -15,7 +15,7 @@ from salesmart.config import DEFAULT
 from salesmart.operators import (
     audit, cleaning, dashboard, dimensions, forecast, kpis, quality, report, stats,
 )
-from salesmart.plans import etl, extracts, forecasting
+from salesmart.plans import etl, extracts, forecasting, incremental
 from salesmart.plans import full_run as full
 from salesmart.plans.warehouse import Warehouse
 from salesmart.session import broadcast_if_small, scratch_path
@@ -432,5 +432,11 @@ def full_run(spark: SparkSession, d: str) -> DataFrame:
     return full.full_run(spark, _feed(spark, d), read_table(spark, d, "region_master"), out, P).checks
 
 
+def incremental_load(spark: SparkSession, d: str) -> DataFrame:
+    root = scratch_path(spark, "incremental")
+    return incremental.incremental_load(spark, _feed(spark, d), read_table(spark, d, "feed_files"),
+                                        read_table(spark, d, "region_master"), root, P)
+
+
 __all__ = [n for n, v in dict(globals()).items()
            if callable(v) and not n.startswith("_") and getattr(v, "__module__", "") == __name__]
