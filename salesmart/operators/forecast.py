@@ -51,7 +51,7 @@ def _fits(series: DataFrame, keys: list[str]) -> DataFrame:
         F.avg("total_revenue").alias("_mean"),
         F.count(F.lit(1)).alias("_n"),
         F.max("date").alias("_last"),
-    )
+    ).filter(F.col("_n") > 0)
 
 
 def _moving_average_path(values: Column, window: int, horizon: int) -> Column:
