@@ -149,14 +149,13 @@ def dashboard_slice(tx: DataFrame, views: DataFrame) -> DataFrame:
     cell_cols = list(VIEW_FIELDS)
     keyed = tx.select(*[v.alias(k) for k, v in view_field_values().items()], "customer_id",
                       "total_amount", "profit")
-    by_customer = keyed.groupBy(*cell_cols, "customer_id").agg(
-        F.sum("total_amount").alias("_rev"), F.sum("profit").alias("_profit"),
-        F.count(F.lit(1)).alias("_n"))
-    cells = (by_customer.groupBy(*cell_cols)
-             .agg(F.sum("_rev").alias("_rev"), F.sum("_profit").alias("_profit"), F.sum("_n").alias("_n"))
-             .withColumn("_cell", _cell_key(cell_cols)))
-    cell_keys = cells.select("_cell", *cell_cols).distinct()
-    exploded = cell_keys.select(
+    by_customer = (keyed.groupBy(*cell_cols, "customer_id")
+                   .agg(F.sum("total_amount").alias("_rev"), F.sum("profit").alias("_profit"),
+                        F.count(F.lit(1)).alias("_n"))
+                   .withColumn("_cell", _cell_key(cell_cols)))
+    cells = (by_customer.groupBy("_cell", *cell_cols)
+             .agg(F.sum("_rev").alias("_rev"), F.sum("_profit").alias("_profit"), F.sum("_n").alias("_n")))
+    exploded = cells.select(
         "_cell", F.explode(F.array(*[F.struct(F.lit(k).alias("field"), F.col(k).alias("value"))
                                      for k in cell_cols])).alias("_fv")
     ).select("_cell", "_fv.field", "_fv.value").filter(F.col("value").isNotNull())
@@ -170,8 +169,7 @@ def dashboard_slice(tx: DataFrame, views: DataFrame) -> DataFrame:
                 .groupBy("view_id")
                 .agg(F.sum("_n").alias("orders"), F.sum("_rev").alias("revenue"),
                      F.sum("_profit").alias("profit")))
-    customers = (matched.join(by_customer.withColumn("_cell", _cell_key(cell_cols))
-                              .select("_cell", "customer_id"), "_cell")
+    customers = (matched.join(by_customer.select("_cell", "customer_id"), "_cell")
                  .groupBy("view_id").agg(F.countDistinct("customer_id").alias("unique_customers")))
     all_views = views.select("view_id").distinct()
     return (all_views.join(measures, "view_id", "left").join(customers, "view_id", "left")
