@@ -1,6 +1,5 @@
 import os
 import sys
-import tempfile
 from pathlib import Path
 
 import pytest
@@ -16,10 +15,9 @@ def _session():
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {}
-    if not os.environ.get("SPARK_CHECKPOINT_DIR"):
-        extra["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="salesmart-test-ckpt-")
-    session = _session()("local[*]", shuffle_partitions=8, extra=extra)
+    # The session's spark.checkpoint.dir is used when set; otherwise the library
+    # takes a fresh local folder, as local runs may.
+    session = _session()("local[*]", shuffle_partitions=8)
     yield session
 
 
