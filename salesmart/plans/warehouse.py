@@ -14,13 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.config import DEFAULT, Params
 from salesmart.operators import cleaning, dimensions, features, rollups
 from salesmart.schemas import FEED_COLUMNS, LINEAGE_COLUMNS
-from salesmart.session import broadcast_if_small
+from salesmart.session import broadcast_if_small, scratch_path
 from salesmart.sources.sinks import write_table
 
 TABLE_NAMES = ("dim_region", "dim_date", "dim_customers", "dim_products", "fact_sales",
                "agg_monthly_kpis", "agg_category_performance", "agg_region_performance")
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the checkpoint root and read it back."""
+    path = f"{scratch_path(df.sparkSession, name)}/{name}"
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 @dataclass
 class Warehouse:
     enriched: DataFrame
@@ -34,15 +41,25 @@ class Warehouse:
     agg_region_performance: DataFrame
 
     @classmethod
-    def from_feed(cls, feed: DataFrame, region_master: DataFrame,
-                  params: Params = DEFAULT, clean: DataFrame | None = None) -> "Warehouse":
+    def from_feed(cls, feed: DataFrame, region_master: DataFrame, params: Params = DEFAULT,
+                  clean: DataFrame | None = None, materialize: bool = False) -> "Warehouse":
         """Derive all tables from the raw feed. ``clean`` may pass in already
-        materialised clean rows with lineage, to avoid recomputing them."""
+        materialised clean rows with lineage, to avoid recomputing them.
+
+        With ``materialize``, the clean rows and the product dimension are
+        written once as Parquet under the session's checkpoint folder, so the tables that
+        share them (fact, dimensions, rollups) read the stored copy instead of each
+        re-running the deduplication shuffle over the feed.
+        """
         rows = clean if clean is not None else cleaning.clean_rows(feed, params)
+        if materialize:
+            rows = _stored(rows, "clean_rows")
         enriched_rows = features.enrich(rows, params)
         enriched = enriched_rows.select(*features.ENRICHED_COLUMNS)
         dim_region = broadcast_if_small(dimensions.region_dimension(region_master, params))
         dim_products = dimensions.product_dimension(rows)
+        if materialize:
+            dim_products = broadcast_if_small(_stored(dim_products, "dim_products"))
         fact = dimensions.fact_sales(rows, dim_products, dim_region, params)
         return cls(
             enriched=enriched,

@@ -74,3 +74,12 @@ def test_incremental_equals_full_and_reapply_is_noop(spark, small_dir):
     dim_region = spark.read.parquet(f"{root}/dim_region")
     incremental.apply_file(spark, feed, ids[1], root, dim_region)
     assert _rows(incremental.fact_table(spark, root)) == expected
+
+
+def test_materialized_warehouse_equals_lazy(spark, small_dir):
+    from salesmart.plans.warehouse import Warehouse
+    feed, master = read_table(spark, small_dir, "pos_feed"), read_table(spark, small_dir, "region_master")
+    lazy = Warehouse.from_feed(feed, master)
+    stored = Warehouse.from_feed(feed, master, materialize=True)
+    for name in ("fact_sales", "dim_products", "dim_customers", "agg_monthly_kpis"):
+        assert _rows(getattr(stored, name)) == _rows(getattr(lazy, name)), name
