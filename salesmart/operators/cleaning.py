@@ -53,7 +53,8 @@ def extract_feed(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
                         for c in (*FEED_COLUMNS, *LINEAGE_COLUMNS)])
 
 
-def _trimmed(parsed: DataFrame) -> DataFrame:
+def trim_text(parsed: DataFrame) -> DataFrame:
+    """Strip white space from the text columns; empty text becomes null."""
     return parsed.withColumns({c: blank_to_null(c) for c in TEXT_COLUMNS})
 
 
@@ -96,7 +97,7 @@ def recompute_total(df: DataFrame) -> DataFrame:
 def clean_rows(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """The clean rows with their lineage (``batch_id``, ``line_no``, ``loaded_at`` of
     the kept line), which the dimensions and audits need for file order."""
-    parsed = _trimmed(extract_feed(raw, params))
+    parsed = trim_text(extract_feed(raw, params))
     valid = parsed.filter(F.col("date").isNotNull())
     kept = first_copies(valid).filter(is_positive())
     return standardize_text(recompute_total(kept)).select(*CLEAN_COLUMNS, *LINEAGE_COLUMNS)
