@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,12 +55,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the checkpoint root for one run's outputs."""
+    """The path of a folder not yet there, under the checkpoint root, for one run's outputs."""
     root = checkpoint_root(spark)
-    path = f"{root}/salesmart/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:") or "://" not in path:
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/salesmart/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
