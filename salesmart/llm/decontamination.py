@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.text import NOT_ALPHANUMERIC, words_of
+from salesmart.llm.text import NOT_ALPHANUMERIC, by_bytes, words_of
 
 MATCHES = ("doc_id long, text string, n_words long, n_hit long, items array<string>, "
            "longest long, longest_at long, longest_item string")
@@ -130,7 +130,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, length: int = 10, m
     passage), ``items`` (ids found, as sorted strings) and the longest match: its words, where it starts
     and in which item.
 
-    Each batch of documents is one shard. Its suffix array holds the suffixes that begin
+    Each run of documents with some 16 MB of text is one shard. Its suffix array holds the suffixes that begin
     with words of the benchmark, and every benchmark suffix is searched in it; no
     document leaves its partition. Every task gets the benchmark, so one of more than
     ``max_benchmark_bytes`` is refused: search it in parts. Null and empty texts have no
@@ -143,7 +143,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, length: int = 10, m
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = _Benchmark(items, length)
-        for batch in batches:
+        for batch in (part for whole in batches for part in by_bytes(whole, 16 << 20)):
             table = pa.Table.from_batches([batch])
             found = index.search(table)
             yield pa.RecordBatch.from_arrays(

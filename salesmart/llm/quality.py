@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.text import text_bytes, words_of
+from salesmart.llm.text import by_bytes, text_bytes, words_of
 
 #: Every printable ASCII sign that is no letter or digit counts on its own; the rest in classes.
 _SIGNS = [c for c in range(33, 127) if not chr(c).isalnum()]
@@ -103,10 +103,10 @@ def train_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, ma
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "quality")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            features = text_features(batch["text"])
+        for part in (p for batch in batches for p in by_bytes(batch)):
+            features = text_features(part["text"])
             yield pa.RecordBatch.from_arrays(
-                [batch["quality"].cast(pa.int32()), pa.array(list(features), pa.list_(pa.float64()))], ["quality", "features"])
+                [part["quality"].cast(pa.int32()), pa.array(list(features), pa.list_(pa.float64()))], ["quality", "features"])
 
     found = rows.mapInArrow(measure, "quality int, features array<double>").toArrow()
     features = found["features"].combine_chunks()
@@ -124,10 +124,9 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     ignored. The model is a few hundred numbers, so no text is shuffled."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [model.score(text_features(batch["text"].slice(i, 500))) for i in range(0, batch.num_rows, 500)]
+        for part in (p for batch in batches for p in by_bytes(batch)):
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].cast(pa.int64()), pa.array(np.concatenate(scores) if scores else [], pa.float64())],
+                [part["doc_id"].cast(pa.int64()), pa.array(model.score(text_features(part["text"])), pa.float64())],
                 ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")

@@ -4,10 +4,14 @@ its table, with digests of what the operator produced."""
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontamination, quality, sharding, substring_dedup
+from salesmart.llm import (decontamination, embedding_dedup, mixing, near_dedup, quality, records, sharding,
+                           substring_dedup)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,3 +52,35 @@ def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = sharding.balanced_shards(_table(spark, data_dir, "documents"), shards=8)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def tokenizer_definition(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
+    """A tokenizer's JSON text, from ``folder`` or else the one that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text()
+
+
+def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every document's token ids to record files, read the files back and check them."""
+    index = records.write_token_records(_table(spark, data_dir, "documents"), tokenizer_definition(), end=2)
+    return records.read_token_records(index).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training order of all documents, with small sources read up to twice as often as
+    the largest."""
+    mixed = mixing.mix_sources(_table(spark, data_dir, "documents"), max_repeats=2.0)
+    return mixed.select("doc_id", "source", "mix_epoch", "mix_order")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their five-word shingles; one of each is kept."""
+    found = near_dedup.near_duplicates(_table(spark, data_dir, "documents"), percent=85, length=5)
+    kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
+    return found.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.93 or more; one of each is kept."""
+    found = embedding_dedup.similar_vectors(_table(spark, data_dir, "embeddings"), threshold=0.93)
+    kept = F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True))
+    return found.select("vec_id", "n_links", "component_id", kept.alias("kept"))

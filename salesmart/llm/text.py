@@ -3,6 +3,7 @@ the raw UTF-8 bytes of an Arrow column."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -82,6 +83,17 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return data[offsets[0]: offsets[-1]], offsets - offsets[0]
 
 
+def by_bytes(batch: pa.RecordBatch, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about ``limit`` bytes of ``text`` each."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 8)
+    at = 0
+    while at < batch.num_rows:
+        before = ends[at - 1] if at else 0
+        to = max(at + 1, int(np.searchsorted(ends, before + limit, "right")))
+        yield batch.slice(at, to - at)
+        at = to
+
+
 def words_of(texts: pa.Array | pa.ChunkedArray, separators: np.ndarray = WHITE_SPACE, lower: bool = False) -> Words:
     """Split every text into words; ``lower`` folds A-Z first."""
     data, offsets = text_bytes(texts)
