@@ -10,8 +10,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import (decontamination, embedding_dedup, mixing, near_dedup, quality, records, sharding,
-                           substring_dedup)
+from salesmart.llm import (decontamination, embedding_dedup, mixing, near_dedup, pii, quality, records,
+                           sharding, substring_dedup, suffix_tree_lm)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,3 +84,18 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     found = embedding_dedup.similar_vectors(_table(spark, data_dir, "embeddings"), threshold=0.93)
     kept = F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True))
     return found.select("vec_id", "n_links", "component_id", kept.alias("kept"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, or words that give it away."""
+    found = pii.find_personal_data(_table(spark, data_dir, "documents"))
+    of = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    return found.select("doc_id", *(F.size(of(k)).cast("long").alias(f"n_{k}") for k in pii.KINDS),
+                        F.sha2(pii.written(of(*pii.KINDS)), 256).alias("base_sha256"), pii.written(F.col("spans")).alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a suffix tree; a seventh of the documents is held out."""
+    held_out = _fold(F.col("doc_id"), 7) == 2
+    scored = suffix_tree_lm.score_texts(_table(spark, data_dir, "documents").withColumn("learn", ~held_out))
+    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
