@@ -8,11 +8,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from salesmart.llm.text import NOT_ALPHANUMERIC, by_bytes, words_of
 
-MATCHES = ("doc_id long, text string, n_words long, n_hit long, items array<string>, "
-           "longest long, longest_at long, longest_item string")
+MATCHES = {"n_words": LongType(), "n_hit": LongType(), "items": ArrayType(StringType()),
+           "longest": LongType(), "longest_at": LongType(), "longest_item": StringType()}
 
 
 def _ranks(ids: np.ndarray, depth: int) -> list[np.ndarray]:
@@ -67,7 +69,7 @@ class _Benchmark:
         self.depth = int(counts.max(initial=1))
         self.shortest = int(window.min(initial=length))
 
-    def search(self, table: pa.Table) -> dict[str, list]:
+    def search(self, table: pa.RecordBatch) -> dict[str, list]:
         words = words_of(table["text"], NOT_ALPHANUMERIC, lower=True)
         n, rows = len(words.prints), table.num_rows
         place = np.minimum(np.searchsorted(self.vocabulary, words.prints), max(len(self.vocabulary) - 1, 0))
@@ -121,14 +123,15 @@ class _Benchmark:
                 "longest": longest, "longest_at": longest_at, "longest_item": list(longest_item)}
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, length: int = 10, max_benchmark_bytes: int = 64 << 20) -> DataFrame:
-    """Report every verbatim passage of ``benchmark(item_id, text)`` in ``docs(doc_id, text)``.
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, length: int = 10,
+                      keep: tuple[str, ...] = ("doc_id",), max_benchmark_bytes: int = 64 << 20) -> DataFrame:
+    """Report every verbatim passage of ``benchmark(item_id, text)`` in ``docs(text, ...)``.
 
     Words are runs of ASCII letters and digits, folded to lower case, and of non-ASCII
     characters. A passage is ``length`` consecutive words of an item, or the whole of a
-    shorter item. Returns each document with ``n_words``, ``n_hit`` (its words inside any
-    passage), ``items`` (ids found, as sorted strings) and the longest match: its words, where it starts
-    and in which item.
+    shorter item. Returns, after each document's columns ``keep``, ``n_words``, ``n_hit`` (its
+    words inside any passage), ``items`` (ids found, as sorted strings) and the longest match:
+    how many words, from which word of the document on, and of which item.
 
     Each run of documents with some 16 MB of text is one shard. Its suffix array holds the suffixes that begin
     with words of the benchmark, and every benchmark suffix is searched in it; no
@@ -144,13 +147,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, length: int = 10, m
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = _Benchmark(items, length)
         for batch in (part for whole in batches for part in by_bytes(whole, 16 << 20)):
-            table = pa.Table.from_batches([batch])
-            found = index.search(table)
+            found = index.search(batch)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].cast(pa.int64()), batch["text"],
-                 *(pa.array(found[k], t) for k, t in (
-                     ("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())),
-                     ("longest", pa.int64()), ("longest_at", pa.int64()), ("longest_item", pa.string())))],
-                ["doc_id", "text", "n_words", "n_hit", "items", "longest", "longest_at", "longest_item"])
+                [*(batch[f"keep_{i}"] for i in range(len(keep))),
+                 *(pa.array(found[c], to_arrow_type(kind)) for c, kind in MATCHES.items())], [*keep, *MATCHES])
 
-    return docs.select("doc_id", "text").mapInArrow(search, MATCHES)
+    kept = docs.select(*keep)
+    schema = StructType([*kept.schema.fields, *(StructField(name, kind) for name, kind in MATCHES.items())])
+    return docs.select("text", *(F.col(c).alias(f"keep_{i}") for i, c in enumerate(keep))).mapInArrow(search, schema)

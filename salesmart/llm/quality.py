@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from salesmart.llm.text import by_bytes, text_bytes, words_of
 
@@ -117,16 +118,18 @@ def train_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, ma
     return fit_preferences(table[order], good[order], threshold)
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id, score`` for every row of ``docs(doc_id, text)``, from the whole text alone.
+def score_quality(docs: DataFrame, model: QualityModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` of ``docs(text, ...)`` and ``quality_score``, from the whole text alone.
 
-    Null texts score as empty ones, repeated rows each get their score, and other columns are
-    ignored. The model is a few hundred numbers, so no text is shuffled."""
+    Null texts score as empty ones, repeated rows each get their score, and an empty table gives
+    an empty result. The model is a few hundred numbers, so no text is shuffled."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in by_bytes(batch)):
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"].cast(pa.int64()), pa.array(model.score(text_features(part["text"])), pa.float64())],
-                ["doc_id", "score"])
+                [*(part[f"keep_{i}"] for i in range(len(keep))), pa.array(model.score(text_features(part["text"])), pa.float64())],
+                [*keep, "quality_score"])
 
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+    kept = docs.select(*keep)
+    return docs.select("text", *(F.col(c).alias(f"keep_{i}") for i, c in enumerate(keep))).mapInArrow(
+        score, StructType([*kept.schema.fields, StructField("quality_score", DoubleType())]))

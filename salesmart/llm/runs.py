@@ -44,7 +44,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = _table(spark, data_dir, "documents"), _fold(F.col("doc_id"), 5) == 0
     model = quality.train_quality(docs, _table(spark, data_dir, "labels").where(~held_out))
     return quality.score_quality(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= model.threshold).cast("int").alias("predicted"))
+        "doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"), (F.col("quality_score") >= model.threshold).cast("int").alias("predicted"))
 
 
 def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
-"""Score texts with a probabilistic suffix tree learned from the corpus.
+"""Score texts with a probabilistic suffix tree over words, learned from the corpus.
 
-A text is a sequence of words and an end. The tree predicts a word letter by letter (UTF-8
-bytes) from the longest context it has kept, so it also knows words it has never seen."""
+The tree predicts the next word from the longest run of words before it that it has kept.
+Its alphabet is the frequent words; the others are known to it by their last two letters, and
+within such a class each has its share. All words never learned share what a class keeps
+for the unseen."""
 
 from __future__ import annotations
 
@@ -9,39 +11,45 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.storage import stored, with_blocks
-from salesmart.llm.text import words_of
-
-DEPTH = 7  # letters of the longest context; with the next one they fill 64 bits
-EDGE = 0x20  # stands before and after every word
-_ROUNDS = ((0, 1, 2, 3), (4, 5), (6, 7))
-
-
-def _letters(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All letters to predict, with an edge after each word; for each the seven before it as one
-    number; and how many of those belong to its word, the edge before it included."""
-    spans = words_of(words)
-    size = spans.ends - spans.starts
-    place = np.cumsum(size + 1) - (size + 1)
-    symbols = np.full(int((size + 1).sum()), EDGE, np.uint64)
-    inside = np.ones(len(symbols), bool)
-    inside[place + size] = False
-    symbols[inside] = spans.data[np.repeat(spans.starts - np.cumsum(size) + size, size) + np.arange(size.sum())]
-    behind = np.arange(len(symbols)) - np.repeat(place, size + 1) + 1
-    before = np.zeros(len(symbols), np.uint64)
-    for k in range(1, DEPTH + 1):
-        letter = np.full(len(symbols), EDGE, np.uint64)
-        letter[k:] = symbols[:-k]
-        letter[behind == k] = EDGE
-        before |= np.where(behind >= k, letter, np.uint64(0)) << np.uint64(8 * (k - 1))
-    return symbols, before, behind
+from salesmart.llm.text import Words, by_bytes, words_of
+
+DEPTH = 2  # words of the longest context; with the next one they fill 60 bits
+BITS = 20  # of a symbol
+CLASSES = 256
+EDGE = 0  # stands before the first word and, as the end, after the last
+
+
+def _classes(words: Words) -> np.ndarray:
+    last = words.data[words.ends - 1].astype(np.int64)
+    return (last * 31 + words.data[np.maximum(words.ends - 2, words.starts)] * 7) % CLASSES
+
+
+class Alphabet:
+    """Symbols: the edge, the classes of rarer words, then the frequent words."""
+
+    def __init__(self, frequent: pa.Array, seen: np.ndarray, once: np.ndarray):
+        self.prints = np.unique(words_of(frequent).prints)
+        self.seen, self.once = seen, np.maximum(once, 1)
 
+    def __len__(self) -> int:
+        return 1 + CLASSES + len(self.prints)
 
-def _last(before: np.ndarray, depth: int) -> np.ndarray:
-    return before & np.uint64((1 << (8 * depth)) - 1)
+    def symbols(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's symbol, and whether it is a frequent word."""
+        at, frequent = _find(self.prints, words.prints)
+        return np.where(frequent, 1 + CLASSES + at, 1 + _classes(words)).astype(np.uint64), frequent
+
+    def within(self, symbols: np.ndarray, frequent: np.ndarray, count: np.ndarray) -> np.ndarray:
+        """The log10 probability of each word, given its symbol."""
+        group = np.where(frequent, 0, symbols.astype(np.int64) - 1)
+        share = np.where(count > 0, count, self.once[group]) / (self.seen[group] + self.once[group])
+        return np.where(frequent, 0.0, np.log10(share))
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,124 +60,169 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, keys[at] == wanted
 
 
+def _steps(symbols: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every symbol to predict, an end after each text included; the symbols before it, packed
+    into one number; and how many of them there are, the edge before the text included."""
+    ends = np.cumsum(counts + 1)
+    following = np.full(int(ends[-1]) if len(ends) else 0, EDGE, np.uint64)
+    inside = np.ones(len(following), bool)
+    inside[ends - 1] = False
+    following[inside] = symbols
+    behind = np.arange(len(following)) - np.repeat(ends - counts - 1, counts + 1) + 1
+    before = np.zeros(len(following), np.uint64)
+    for k in range(1, DEPTH + 1):
+        back = np.zeros(len(following), np.uint64)
+        back[k:] = following[:-k]
+        before |= np.where(behind > k, back, np.uint64(EDGE)) << np.uint64(BITS * (k - 1))
+    return following, before, behind
+
+
+def _context(before: np.ndarray, depth: int) -> np.ndarray:
+    return before & np.uint64((1 << (BITS * depth)) - 1)
+
+
 class SuffixTree:
-    """Contexts by depth, each with its count, and the counts of the letters after it."""
+    """By depth: contexts with their counts, and the counts of frequent next symbols."""
 
-    def __init__(self) -> None:
+    def __init__(self, alphabet: int) -> None:
+        self.alphabet = alphabet
         self.contexts: list[np.ndarray] = []
         self.totals: list[np.ndarray] = []
         self.nexts: list[np.ndarray] = []
         self.counts: list[np.ndarray] = []
+        self.rest: list[np.ndarray] = []
 
-    def add_level(self, nexts: np.ndarray, counts: np.ndarray, least: float) -> None:
-        """Take the contexts of the next depth that were seen ``least`` times."""
-        order = np.argsort(nexts)
-        nexts, counts = nexts[order], counts[order].astype(np.float64)
-        contexts, first = np.unique(nexts >> np.uint64(8), return_index=True)
-        totals = np.add.reduceat(counts, first) if len(first) else counts
-        use = totals >= least
-        keep = np.repeat(use, np.diff(np.append(first, len(nexts))))
-        for level, part in ((self.contexts, contexts[use]), (self.totals, totals[use]), (self.nexts, nexts[keep]), (self.counts, counts[keep])):
+    def add_depth(self, contexts: np.ndarray, totals: np.ndarray, nexts: np.ndarray, counts: np.ndarray) -> None:
+        """Add the contexts of the next depth, and keys of a context with its next symbol."""
+        a, b = np.argsort(contexts), np.argsort(nexts)
+        for level, part in ((self.contexts, contexts[a]), (self.totals, totals[a].astype(float)), (self.nexts, nexts[b]), (self.counts, counts[b].astype(float))):
             level.append(part)
+        self._weigh(len(self.contexts) - 1)
+
+    def _weigh(self, k: int) -> None:
+        at, _ = _find(self.contexts[k], self.nexts[k] >> np.uint64(BITS))
+        self.rest.append(self.totals[k] - np.bincount(at, self.counts[k], minlength=len(self.contexts[k])))
+
+    def chance(self, following: np.ndarray, before: np.ndarray, behind: np.ndarray, weight: float = 5.0, depth: int = DEPTH) -> np.ndarray:
+        """The probability of each next symbol. A context adds to its own counts what the shorter
+        one expects, with the weight of its rare next symbols and ``weight`` more; so the
+        longest context kept has the last say."""
+        chance = np.full(len(following), 1 / self.alphabet)
+        live = np.arange(len(following))
+        for k in range(min(depth + 1, len(self.contexts))):
+            live = live[behind[live] >= k]
+            context = _context(before[live], k)
+            at, known = _find(self.contexts[k], context)
+            live, context, at = live[known], context[known], at[known]
+            spot, seen = _find(self.nexts[k], (context << np.uint64(BITS)) | following[live])
+            count = np.where(seen, self.counts[k][spot], 0) if len(self.counts[k]) else 0
+            chance[live] = (count + (self.rest[k][at] + weight) * chance[live]) / (self.totals[k][at] + weight)
+        return chance
 
     def prune(self, least_gain: float) -> None:
-        """Drop contexts whose next letters diverge too little from those of the context one
-        letter shorter: the Kullback-Leibler divergence times the count is the gain in nats over
-        the corpus. A context stays if a longer one built on it does."""
+        """Drop contexts after which words follow much as after the shorter one: the divergence of
+        the two distributions times the count, in nats, is what a context gains over the corpus.
+        One stays if a longer one built on it does."""
         needed = np.zeros(0, np.uint64)
         for k in range(len(self.contexts) - 1, 0, -1):
-            at, _ = _find(self.contexts[k], self.nexts[k] >> np.uint64(8))
-            shorter = (_last(self.nexts[k] >> np.uint64(8), k - 1) << np.uint64(8)) | (self.nexts[k] & np.uint64(255))
-            up, _ = _find(self.nexts[k - 1], shorter)
-            parent, _ = _find(self.contexts[k - 1], shorter >> np.uint64(8))
-            ratio = (self.counts[k] / self.totals[k][at]) / (self.counts[k - 1][up] / self.totals[k - 1][parent])
-            gain = np.bincount(at, self.counts[k] * np.log(ratio), minlength=len(self.contexts[k]))
+            context = self.nexts[k] >> np.uint64(BITS)
+            at, _ = _find(self.contexts[k], context)
+            symbol = self.nexts[k] & np.uint64((1 << BITS) - 1)
+            expected = self.chance(symbol, context, np.full(len(context), k), depth=k - 1)
+            gain = np.bincount(at, self.counts[k] * np.log(self.counts[k] / self.totals[k][at] / expected), minlength=len(self.contexts[k]))
             use = (gain >= least_gain) | np.isin(self.contexts[k], needed)
-            keep = use[at]
-            self.contexts[k], self.totals[k] = self.contexts[k][use], self.totals[k][use]
-            self.nexts[k], self.counts[k] = self.nexts[k][keep], self.counts[k][keep]
-            needed = np.unique(_last(self.contexts[k], k - 1))
-
-    def log10(self, words: pa.Array, weight: float = 2.0) -> np.ndarray:
-        """The log10 probability of each word. Every context smooths its own counts with
-        ``weight`` observations of what the shorter one expects; the longest has the last say."""
-        symbols, before, behind = _letters(words)
-        chance = np.full(len(symbols), 1 / 256)
-        live = np.arange(len(symbols))
-        for k in range(len(self.contexts)):
-            live = live[behind[live] >= k]
-            context = _last(before[live], k)
-            at, known = _find(self.contexts[k], context)
-            live, context, at = live[known], context[known], at[known]
-            spot, seen = _find(self.nexts[k], (context << np.uint64(8)) | symbols[live])
-            count = np.where(seen, self.counts[k][spot] if len(self.counts[k]) else 0, 0)
-            chance[live] = (count + weight * chance[live]) / (self.totals[k][at] + weight)
-        first = np.flatnonzero(behind == 1)
-        return np.add.reduceat(np.log10(chance), first) if len(first) else np.zeros(0)
-
-
-def learn_tree(vocabulary: DataFrame, least_share: float = 1e-5, least_gain: float = 10.0) -> SuffixTree:
-    """Learn from ``vocabulary(word, count)``. Only contexts with ``least_share`` of all letters
-    are looked at, which bounds each depth of the tree to ``1 / least_share`` of them, whatever
-    the corpus; the depths are counted in three rounds, each for what the last one kept."""
-    tree, least = SuffixTree(), 0.0
-    for depths in _ROUNDS:
-        shorter = tree.contexts[-1] if tree.contexts else None
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            keys: list[list] = [[] for _ in depths]
-            sums: list[list] = [[] for _ in depths]
-            def merged(i: int) -> tuple[np.ndarray, np.ndarray]:
-                every, back = np.unique(np.concatenate(keys[i]), return_inverse=True)
-                return every, np.bincount(back, np.concatenate(sums[i]), minlength=len(every))
-            for batch in batches:
-                symbols, before, behind = _letters(batch["word"])
-                word = np.cumsum(behind == 1) - 1
-                times = batch["count"].to_numpy()[word]
-                live = np.ones(len(symbols), bool) if shorter is None else _find(shorter, _last(before, depths[0] - 1))[1] & (behind >= depths[0] - 1)
-                for i, k in enumerate(depths):
-                    use = live & (behind >= k)
-                    keys[i].append((_last(before[use], k) << np.uint64(8)) | symbols[use])
-                    sums[i].append(times[use].astype(np.float64))
-                    if len(keys[i]) > 20:
-                        every, total = merged(i)
-                        keys[i], sums[i] = [every], [total]
-            for i, k in enumerate(depths):
-                if keys[i]:
-                    every, total = merged(i)
-                    for at in range(0, len(every), 50_000):
-                        part = slice(at, at + 50_000)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.full(len(every[part]), k), pa.int32()), pa.array(every[part].view(np.int64)),
-                             pa.array(total[part].astype(np.int64))], ["depth", "next", "count"])
-
-        context = F.shiftrightunsigned("next", 8)
-        counted = stored(vocabulary.select("word", "count").mapInArrow(count, "depth int, next long, count long")
-                         .groupBy("depth", "next").agg(F.sum("count").alias("count")), "contexts")
-        if not least:
-            least = max(2.0, least_share * (counted.where("depth = 0").agg(F.sum("count")).first()[0] or 0))
-        common = counted.groupBy("depth", context.alias("context")).agg(F.sum("count").alias("total")).where(F.col("total") >= least)
-        kept = counted.withColumn("context", context).join(common, ["depth", "context"], "left_semi").select("depth", "next", "count").toArrow()
-        depth, nexts, counts = (kept[c].to_numpy() for c in ("depth", "next", "count"))
+            self.contexts[k], self.totals[k], self.rest[k] = self.contexts[k][use], self.totals[k][use], self.rest[k][use]
+            self.nexts[k], self.counts[k] = self.nexts[k][use[at]], self.counts[k][use[at]]
+            needed = np.unique(_context(self.contexts[k], k - 1))
+
+
+def _count_steps(texts: DataFrame, alphabet: Broadcast, depths: tuple[int, ...], shorter: np.ndarray | None) -> DataFrame:
+    """How often each context of ``depths`` is followed by each symbol; with ``shorter``, only
+    contexts that end in one of these."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, list] = {k: [] for k in depths}
+
+        def merged(k: int) -> tuple[np.ndarray, np.ndarray]:
+            keys, back = np.unique(np.concatenate([x for x, _ in found[k]]), return_inverse=True)
+            return keys, np.bincount(back, np.concatenate([n for _, n in found[k]])).astype(np.int64)
+
+        for part in (p for b in batches for p in by_bytes(b)):
+            words = words_of(part["text"], lower=True)
+            following, before, behind = _steps(alphabet.value.symbols(words)[0], words.counts)
+            for k in depths:
+                use = behind >= k
+                if shorter is not None:
+                    use &= _find(shorter, _context(before, k - 1))[1]
+                found[k].append(np.unique((_context(before[use], k) << np.uint64(BITS)) | following[use], return_counts=True))
+                if len(found[k]) > 15:
+                    found[k] = [merged(k)]
+        for k in depths:
+            keys, counts = merged(k) if found[k] else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+            for i in range(0, len(keys), 100_000):
+                part = keys[i: i + 100_000].view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), k), pa.int32()), pa.array(part), pa.array(counts[i: i + 100_000])],
+                                                 ["depth", "next", "count"])
+
+    return texts.select("text").mapInArrow(count, "depth int, next long, count long") \
+        .groupBy("depth", "next").agg(F.sum("count").alias("count"))
+
+
+def learn_tree(texts: DataFrame, alphabet: Broadcast, tokens: int, least_share: float = 1e-6, least_gain: float = 20.0) -> SuffixTree:
+    """Learn from all of ``texts(text)``. Contexts, and next symbols within them, count on their
+    own from ``least_share`` of all tokens: no depth has more than ``1 / least_share`` of
+    either, however large the corpus, so the tree fits on every machine."""
+    tree, least = SuffixTree(len(alphabet.value)), max(2.0, least_share * tokens)
+    for depths in ((0, 1), (2,)):
+        steps = stored(_count_steps(texts, alphabet, depths, tree.contexts[1] if tree.contexts else None), "steps")
+        context = F.shiftrightunsigned("next", BITS).alias("context")
+        contexts = steps.groupBy("depth", context).agg(F.sum("count").alias("total")).where(F.col("total") >= 10 * least).toArrow()
+        nexts = steps.where(F.col("count") >= least).toArrow()
         for k in depths:
-            tree.add_level(nexts[depth == k].view(np.uint64), counts[depth == k], least)
+            c, n = (t.filter(pc.equal(t["depth"], k)) for t in (contexts, nexts))
+            keys, counts = n["next"].to_numpy().view(np.uint64), n["count"].to_numpy()
+            names = np.sort(c["context"].to_numpy().view(np.uint64))
+            kept = _find(names, keys >> np.uint64(BITS))[1]
+            tree.add_depth(c["context"].to_numpy().view(np.uint64), c["total"].to_numpy(), keys[kept], counts[kept])
     tree.prune(least_gain)
     return tree
 
 
+def _alphabet(vocabulary: DataFrame, tokens: int, least_share: float = 1e-4) -> Alphabet:
+    """Words with ``least_share`` of all tokens count as frequent: 1 / least_share at most."""
+    least = max(2.0, least_share * tokens)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, once = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
+        for batch in batches:
+            group, count = _classes(words_of(batch["word"])), batch["count"].to_numpy()
+            seen += np.bincount(group, count, CLASSES).astype(np.int64)
+            once += np.bincount(group[count == 1], minlength=CLASSES)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES), pa.int32()), pa.array(seen), pa.array(once)], ["group", "seen", "once"])
+
+    frequent = vocabulary.where(F.col("count") >= least).select("word").toArrow()["word"]
+    rows = vocabulary.where(F.col("count") < least).mapInArrow(add_up, "group int, seen long, once long") \
+        .groupBy("group").agg(F.sum("seen"), F.sum("once")).collect()
+    seen, once = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
+    for group, a, b in rows:
+        seen[group], once[group] = a, b
+    return Alphabet(frequent, seen, once)
+
+
 def score_texts(docs: DataFrame, block_bytes: int = 8 << 20) -> DataFrame:
     """Score ``docs(doc_id, text, learn)``; rows with ``learn`` also teach the model.
 
     Words are what ASCII white space separates, with A-Z folded, and each text has one end.
-    Returns per row ``n_tokens``, ``n_known`` (tokens that the learned texts have),
+    Returns per row ``learn``, ``n_tokens``, ``n_known`` (tokens that the learned texts have),
     ``train_tokens``, ``base_score`` (the log10 probability by single-token counts, one added to
-    each) and ``score`` (that of the suffix tree).
+    each) and ``score`` (that of the suffix tree). Both treat words never learned alike: as one
+    unknown word, in the tree one for each class.
 
-    Blocks of documents send their distinct words to be counted and scored, and get them back
-    with both numbers; the vocabulary is never broadcast. Null texts are empty, ``learn`` null
-    is false, repeated rows count each time, and other columns are ignored."""
-    rows = with_blocks(docs.select("doc_id", "text", F.coalesce("learn", F.lit(False)).alias("learn")), block_bytes)
-    blocks = rows.groupBy("block")
+    Blocks of documents send their distinct words to be counted and get the counts back; the
+    vocabulary is never broadcast. Null texts are empty, ``learn`` null is false, repeated
+    rows count each time, and other columns are ignored."""
+    rows = docs.select("doc_id", "text", F.coalesce("learn", F.lit(False)).alias("learn"))
+    blocks = with_blocks(rows, block_bytes).groupBy("block")
 
     def list_words(key: tuple, table: pa.Table) -> pa.Table:
         words = words_of(table["text"], lower=True)
@@ -182,35 +235,31 @@ def score_texts(docs: DataFrame, block_bytes: int = 8 << 20) -> DataFrame:
 
     used = stored(blocks.applyInArrow(list_words, "block int, word string, count long"), "words")
     vocabulary = stored(used.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
-    learned, kinds = vocabulary.where("count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    learned = vocabulary.where("count > 0")
+    total, kinds = learned.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     ends = rows.where("learn").count()
-    total, kinds = learned + ends, kinds + (ends > 0)
-    tree = docs.sparkSession.sparkContext.broadcast(learn_tree(vocabulary.where("count > 0")))
-    # One token in so many is an end; the tree shares out the rest.
-    end_score, word_score = np.log10((ends + 1) / (total + 2)), np.log10((learned + 1) / (total + 2))
-    unit = np.log10(total + kinds + 1)
-
-    def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch["word"], batch["count"], pa.array(tree.value.log10(batch["word"]), pa.float64())], ["word", "count", "score"])
-
-    scored = vocabulary.mapInArrow(score_words, "word string, count long, score double")
-    replies = used.select("block", "word").join(scored, "word")
+    total, kinds = total + ends, kinds + (ends > 0)
+    context = docs.sparkSession.sparkContext
+    alphabet = context.broadcast(_alphabet(learned, total))
+    tree = context.broadcast(learn_tree(rows.where("learn"), alphabet, total))
+    unit = float(np.log10(total + kinds + 1))
 
     def add_up(key: tuple, table: pa.Table, known: pa.Table) -> pa.Table:
         words = words_of(table["text"], lower=True)
         names = words_of(known["word"]).prints
         order = np.argsort(names)
         at = order[np.searchsorted(names[order], words.prints)] if len(names) else np.zeros(0, np.int64)
-        count, score = known["count"].to_numpy()[at], known["score"].to_numpy()[at]
+        count = known["count"].to_numpy()[at]
         doc = np.repeat(np.arange(table.num_rows), words.counts)
-        per_doc = lambda x: np.bincount(doc, x, minlength=table.num_rows)
+        per_doc = lambda x, of=doc: np.bincount(of, x, minlength=table.num_rows)
+        symbols, frequent = alphabet.value.symbols(words)
+        chance = tree.value.chance(*_steps(symbols, words.counts))
+        score = per_doc(np.log10(chance), np.repeat(np.arange(table.num_rows), words.counts + 1)) \
+            + per_doc(alphabet.value.within(symbols, frequent, count))
         return pa.table({
             "doc_id": table["doc_id"].cast(pa.int64()), "learn": table["learn"], "n_tokens": pa.array(words.counts + 1, pa.int64()),
             "n_known": pa.array(per_doc(count > 0).astype(np.int64) + int(ends > 0)), "train_tokens": pa.array(np.full(table.num_rows, total), pa.int64()),
-            "base_score": per_doc(np.log10(count + 1) - unit) + np.log10(ends + 1) - unit,
-            "score": per_doc(score + word_score) + end_score})
+            "base_score": per_doc(np.log10(count + 1) - unit) + np.log10(ends + 1) - unit, "score": score})
 
-    return blocks.cogroup(replies.groupBy("block")).applyInArrow(
+    return blocks.cogroup(used.select("block", "word").join(vocabulary, "word").groupBy("block")).applyInArrow(
         add_up, "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
