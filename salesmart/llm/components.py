@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,3 +29,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(lowest, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = stored(small.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct(), "links")
+
+
+def reach(found: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For one table of links between the ids ``a`` (rows) and ``b`` (columns): the smallest id
+    that each of them reaches, which is enough to join the components of all tables."""
+    none = np.iinfo(np.int64).max
+    while True:
+        new_b = np.minimum(b, np.where(found, a[:, None], none).min(0, initial=none))
+        new_a = np.minimum(a, np.where(found, new_b, none).min(1, initial=none))
+        if (new_a == a).all() and (new_b == b).all():
+            return a, b
+        a, b = new_a, new_b

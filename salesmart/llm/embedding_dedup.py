@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.components import connected_components
+from salesmart.llm.components import connected_components, reach
 from salesmart.llm.storage import stored
 
 TILE = "label int, width int, tile long, low double, high double, ids binary, copies binary, vectors binary"
@@ -50,17 +50,6 @@ def links_between(a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
     return cosine >= threshold
 
 
-def _join_up(found: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The smallest id that each row of ``a`` and of ``b`` reaches through ``found``."""
-    none = np.iinfo(np.int64).max
-    while True:
-        new_b = np.minimum(b, np.where(found, a[:, None], none).min(0))
-        new_a = np.minimum(a, np.where(found, new_b, none).min(1))
-        if (new_a == a).all() and (new_b == b).all():
-            return a, b
-        a, b = new_a, new_b
-
-
 def similar_vectors(vectors: DataFrame, threshold: float, tile_rows: int = 1024) -> DataFrame:
     """Link all pairs of ``vectors(vec_id, embedding, label)`` with one label whose cosine
     is at least ``threshold``.
@@ -112,10 +101,10 @@ def similar_vectors(vectors: DataFrame, threshold: float, tile_rows: int = 1024)
     tiles = stored(turned.join(slabs, ["label", "width", "slab"]).withColumn("tile", tile)
                    .groupBy("label", "width", "tile").applyInArrow(gather, TILE), "tiles")
     # Unit vectors with that cosine are at most this far apart, on each axis too.
-    reach = float(np.sqrt(max(0.0, 2 - 2 * threshold))) + 1e-9
+    apart = float(np.sqrt(max(0.0, 2 - 2 * threshold))) + 1e-9
     place = ["label", "width", "tile", "low", "high"]
     pairs = tiles.select(place).alias("a").join(tiles.select(place).alias("b"), ["label", "width"]) \
-        .where(f"a.tile <= b.tile and a.low <= b.high + {reach} and b.low <= a.high + {reach}") \
+        .where(f"a.tile <= b.tile and a.low <= b.high + {apart} and b.low <= a.high + {apart}") \
         .select("label", "width", F.col("a.tile").alias("tile"), F.col("b.tile").alias("other"))
     other = tiles.select("label", "width", F.col("tile").alias("other"), *(F.col(c).alias(f"{c}_b") for c in ("ids", "copies", "vectors")))
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -130,7 +119,7 @@ def similar_vectors(vectors: DataFrame, threshold: float, tile_rows: int = 1024)
             same = row["tile"] == row["other"]
             if same:
                 np.fill_diagonal(found, False)
-            root_a, root_b = _join_up(found, ids_a, ids_b)
+            root_a, root_b = reach(found, ids_a, ids_b)
             sides = [(ids_a, found @ copies_b, root_a)] + ([] if same else [(ids_b, copies_a @ found, root_b)])
             for own, links, root in sides:
                 use = links > 0

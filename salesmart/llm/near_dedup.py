@@ -12,13 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.components import connected_components
+from salesmart.llm.components import connected_components, reach
 from salesmart.llm.storage import stored
 from salesmart.llm.text import by_bytes, mix, window_prints, words_of
 
 #: A register is the smallest exponential value of a set, on a logarithmic scale of this base
 #: and cut off at both ends.
 BASE, RATE, TOP = 1.001, 20.0, 65535
+TILE_SHINGLES = 300_000  # of the documents in one tile
 ROW_BITS = 12  # so many bits of a 64-bit key number the text, the others its shingles
 
 
@@ -78,7 +79,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, length: int = 5, bands:
        no other candidate has cannot reach the threshold with anyone and are let go.
     3. In each band the most typical member is compared with all others, which joins most of
        a large group at a cost that grows only with its size.
-    4. Members of a band that are still in different groups are compared pair by pair.
+    4. Where members of a band are still in different groups, the band is cut into tiles, and
+       every two tiles are compared completely.
 
     Null and empty texts link with nothing, nor does a row without doc_id; rows that share a
     doc_id are in one group. Other columns are ignored."""
@@ -116,21 +118,26 @@ def near_duplicates(docs: DataFrame, percent: int = 85, length: int = 5, bands:
     own = sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle") \
         .agg(F.min("id").alias("id"), F.count("*").alias("holders")).where("holders = 1").groupBy("id").agg(F.count("*").alias("own"))
     likely = stored(sets.select("id", F.size("shingles").alias("size")).join(own, "id", "left")
-                    .select("id", (F.coalesce("own", F.lit(0)) / F.col("size")).alias("odd"))
+                    .select("id", "size", (F.coalesce("own", F.lit(0)) / F.col("size")).alias("odd"), (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
                     .where(F.col("odd") <= (100 - percent) / 100 + 1e-9), "likely")
     banded = stored(banded.join(likely, "id"), "bands")
 
-    hubs = banded.groupBy("band").agg(F.min(F.struct("odd", "id")).alias("hub"), F.count("*").alias("members")).where("members > 1")
-    first_pairs = banded.join(hubs, "band").select(F.col("id").alias("a"), F.col("hub.id").alias("b"))
+    # Two sets share at most the smaller number of shingles that either has in common with anyone.
+    most = F.least("x.common", "y.common")
+    possible = 100 * most >= percent * (F.col("x.size") + F.col("y.size") - most)
+    hubs = banded.groupBy("band").agg(F.min(F.struct("odd", "id", "size", "common")).alias("hub"), F.count("*").alias("members")) \
+        .where("members > 1").select("band", "hub.*")
+    first_pairs = banded.alias("x").join(hubs.alias("y"), (F.col("x.band") == F.col("y.band")) & possible) \
+        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     links = _confirmed(first_pairs, classes, sets, percent)
 
+    # All who share a band also share its hub, so a hub's followers are compared once for all bands.
     group = connected_components(links)
-    grouped = banded.join(group, "id", "left").select("band", "id", F.coalesce("component", "id").alias("group"))
-    mixed = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("band")
-    grouped = stored(grouped.join(mixed, "band"), "bands")
-    left_over = grouped.alias("x").join(grouped.alias("y"), "band").where("x.group < y.group") \
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-    more = _confirmed(left_over, classes, sets, percent)
+    pools = banded.join(hubs.select("band", F.col("id").alias("hub")), "band").select("hub", "id", "size").distinct() \
+        .join(group, "id", "left").withColumn("group", F.coalesce("component", "id"))
+    mixed = pools.groupBy("hub").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.sum("size").alias("shingles")) \
+        .where("low < high").select("hub", F.ceil(F.col("shingles") / TILE_SHINGLES).alias("tiles"))
+    more = _compare_pools(pools.join(mixed, "hub"), sets, percent)
 
     group = connected_components(links.unionByName(more))
     names = classes.join(group, "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component_id"))
@@ -139,6 +146,38 @@ def near_duplicates(docs: DataFrame, percent: int = 85, length: int = 5, bands:
     return linked.unionByName(alone)
 
 
+def _compare_pools(pools: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that join up all members of each pool ``(hub, id, tiles)`` that are similar.
+
+    A member meets each tile of its pool in one task, and a task sees two tiles. There, one
+    matrix product counts the common shingles of all pairs."""
+    tile = F.pmod(F.xxhash64("id"), F.col("tiles"))
+    meets = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias("other")
+    dealt = pools.select("hub", "id", tile.alias("tile"), meets) \
+        .select("hub", "id", "tile", F.least("tile", "other").alias("one"), F.greatest("tile", "other").alias("two"))
+
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
+        ids, shingles = table["id"].to_numpy(), table["shingles"].combine_chunks()
+        size = np.diff(shingles.offsets.to_numpy())
+        row = np.repeat(np.arange(len(ids)), size)
+        names, column, holders = np.unique(shingles.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        first = table["tile"].to_numpy() == key[1].as_py()
+        a, b = (np.flatnonzero(first), np.flatnonzero(first if key[1] == key[2] else ~first))
+        column = (np.cumsum(holders > 1) - 1)[column][use := (holders > 1)[column]]  # the others are in no pair
+        row, common = row[use], np.zeros((len(a), len(b)))
+        order = np.argsort(column, kind="stable")
+        for at in range(0, int((holders > 1).sum()), 4096):
+            part = order[slice(*np.searchsorted(column[order], (at, at + 4096)))]
+            has = np.zeros((len(ids), 4096), np.float32)
+            has[row[part], column[part] - at] = 1
+            common += has[a] @ has[b].T
+        found = 100 * common >= percent * (size[a][:, None] + size[b] - common)
+        own, root = (np.concatenate(x) for x in ((ids[a], ids[b]), reach(found, ids[a], ids[b])))
+        return pa.table({"a": own[own != root], "b": root[own != root]})
+
+    return stored(dealt.join(sets, "id").groupBy("hub", "one", "two").applyInArrow(compare, "a long, b long"), "links")
+
+
 def _stored_sets(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """``id, shingles`` of the documents that ``wanted(doc_id)`` lists."""
 
