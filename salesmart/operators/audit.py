@@ -43,7 +43,9 @@ def duplicate_transactions(feed: DataFrame, params: Params = DEFAULT) -> DataFra
     whether the transaction survived cleaning (decided in the same aggregate)."""
     typed = typed_columns(params)
     parsed = ("date", "quantity", "price_per_unit", "total_amount")
-    joined = feed.select(*feed.columns, *[typed[c].alias(f"_t_{c}") for c in parsed])
+    # Few ids repeat, so only their lines go through the distinct counts.
+    repeated = feed.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_lines")).filter(F.col("_lines") > 1)
+    joined = feed.join(repeated, "transaction_id", "left_semi").select(*feed.columns, *[typed[c].alias(f"_t_{c}") for c in parsed])
     t = {c: F.col(f"_t_{c}") for c in parsed}
     ok = F.coalesce((t["quantity"] > 0) & (t["price_per_unit"] > 0) & (t["total_amount"] > 0), F.lit(False))
     per_id = joined.groupBy("transaction_id").agg(

@@ -100,9 +100,12 @@ def region_month_matrix(region_index: DataFrame, classes: tuple[str, ...] = ())
 
 def region_category_matrix(region_category: DataFrame,
                            categories: tuple[str, ...] = EXPECTED_CATEGORIES) -> DataFrame:
-    """Revenue per known region (rows) and category (one column per expected category)."""
-    p = region_category.groupBy("region_name").pivot("category", list(categories)).agg(F.sum("revenue"))
-    return p.select("region_name", *[F.col(f"`{c}`").cast("decimal(38,2)").alias(c) for c in categories])
+    """Revenue per known region (rows) and expected category (columns). ``other`` holds all
+    other categories and sales without one, so a row adds up to the region's revenue."""
+    listed = F.coalesce(F.col("category").isin(*categories), F.lit(False))
+    amount = lambda test: F.sum(F.when(test, F.col("revenue"))).cast("decimal(38,2)")
+    return region_category.groupBy("region_name").agg(
+        *[amount(F.col("category") == c).alias(c) for c in categories], amount(~listed).alias("other"))
 
 
 def region_totals(region_perf: DataFrame) -> DataFrame:
@@ -132,47 +135,36 @@ def view_field_values():
     }
 
 
-def _cell_key(cols: list[str]):
-    """An exact text key of a cell: JSON of its fields (null fields are left out)."""
-    return F.to_json(F.struct(*cols))
-
-
 def dashboard_slice(tx: DataFrame, views: DataFrame) -> DataFrame:
     """Headline measures of every saved view over the transactions it selects.
 
     A transaction belongs to a view when, for every field the view names, its value
-    is one of the view's values for that field. Transactions are first reduced to
-    cells of the nine filter fields (and cell x customer for distinct counts); only
-    cells are matched against the views, through an equi-join on (field, value)
-    and a count of matched fields, so no view is ever scanned row by row.
+    is one of the view's values for that field. Transactions are reduced to cells of the
+    nine filter fields; the few cells are matched against the views, which gives each
+    cell its set of views. A customer's sets are united first and spread out over the views
+    once, so rows never multiply by cells and views together.
     """
-    cell_cols = list(VIEW_FIELDS)
-    keyed = tx.select(*[v.alias(k) for k, v in view_field_values().items()], "customer_id",
-                      "total_amount", "profit")
-    by_customer = (keyed.groupBy(*cell_cols, "customer_id")
-                   .agg(F.sum("total_amount").alias("_rev"), F.sum("profit").alias("_profit"),
-                        F.count(F.lit(1)).alias("_n"))
-                   .withColumn("_cell", _cell_key(cell_cols)))
-    cells = (by_customer.groupBy("_cell", *cell_cols)
-             .agg(F.sum("_rev").alias("_rev"), F.sum("_profit").alias("_profit"), F.sum("_n").alias("_n")))
-    exploded = cells.select(
-        "_cell", F.explode(F.array(*[F.struct(F.lit(k).alias("field"), F.col(k).alias("value"))
-                                     for k in cell_cols])).alias("_fv")
-    ).select("_cell", "_fv.field", "_fv.value").filter(F.col("value").isNotNull())
-    v = views.select("view_id", "field", "value").distinct()
-    needed = v.groupBy("view_id").agg(F.countDistinct("field").alias("_fields"))
-    matched = (exploded.join(v, ["field", "value"])
-               .groupBy("_cell", "view_id").agg(F.countDistinct("field").alias("_hit"))
-               .join(needed, "view_id").filter(F.col("_hit") == F.col("_fields"))
-               .select("_cell", "view_id"))
-    measures = (matched.join(cells.select("_cell", "_rev", "_profit", "_n"), "_cell")
-                .groupBy("view_id")
-                .agg(F.sum("_n").alias("orders"), F.sum("_rev").alias("revenue"),
-                     F.sum("_profit").alias("profit")))
-    customers = (matched.join(by_customer.select("_cell", "customer_id"), "_cell")
-                 .groupBy("view_id").agg(F.countDistinct("customer_id").alias("unique_customers")))
-    all_views = views.select("view_id").distinct()
-    return (all_views.join(measures, "view_id", "left").join(customers, "view_id", "left")
+    fields = list(VIEW_FIELDS)
+    keyed = tx.select(*[v.alias(k) for k, v in view_field_values().items()], "customer_id", "total_amount", "profit")
+    cells = keyed.groupBy(*fields).agg(
+        F.sum("total_amount").alias("revenue"), F.sum("profit").alias("profit"), F.count(F.lit(1)).alias("orders"))
+    chosen = views.select("view_id", "field", "value").distinct()
+    needed = chosen.groupBy("view_id").agg(F.countDistinct("field").alias("named"))
+    values = F.explode(F.array(*[F.struct(F.lit(k).alias("field"), F.col(k).alias("value")) for k in fields])).alias("fv")
+    matched = (cells.select(F.struct(*fields).alias("cell"), "revenue", "profit", "orders", values)
+               .select("cell", "revenue", "profit", "orders", "fv.field", "fv.value").join(chosen, ["field", "value"])
+               .groupBy("cell", "view_id").agg(F.count(F.lit(1)).alias("hits"), *[F.first(c).alias(c) for c in ("revenue", "profit", "orders")])
+               .join(needed, "view_id").filter(F.col("hits") == F.col("named")))
+    measures = matched.groupBy("view_id").agg(*[F.sum(c).alias(c) for c in ("revenue", "profit", "orders")])
+    sets = matched.groupBy("cell").agg(F.sort_array(F.collect_set("view_id")).alias("views"))
+    same_cell = F.lit(True)
+    for k in fields:
+        same_cell = same_cell & keyed[k].eqNullSafe(sets["cell"][k])
+    customers = (keyed.join(sets, same_cell).filter(F.col("customer_id").isNotNull())
+                 .groupBy("customer_id").agg(F.collect_set("views").alias("views"))
+                 .select(F.explode(F.array_distinct(F.flatten("views"))).alias("view_id"))
+                 .groupBy("view_id").agg(F.count(F.lit(1)).alias("unique_customers")))
+    return (views.select("view_id").distinct().join(measures, "view_id", "left").join(customers, "view_id", "left")
             .select("view_id",
                     F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
                     F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("revenue"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.config import DEFAULT, Params
 from salesmart.operators import cleaning, dimensions, features, rollups
-from salesmart.plans.warehouse import Warehouse
+from salesmart.plans.warehouse import Warehouse, write_fact
 from salesmart.session import broadcast_if_small
 from salesmart.sources.sinks import write_csv, write_table
 
@@ -31,10 +31,6 @@ class EtlResult:
     path: str
 
 
-def enriched_from_clean(clean_rows: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    return features.enrich(clean_rows, params).select(*features.ENRICHED_COLUMNS)
-
-
 def write_enriched_csv(enriched: DataFrame, path: str) -> None:
     """The 23-column cleaned feed as a headed CSV folder."""
     write_csv(enriched, path)
@@ -47,6 +43,8 @@ def sales_etl(spark: SparkSession, feed: DataFrame, region_master: DataFrame, ou
     rows = spark.read.parquet(f"{out}/clean_rows")
     enriched_rows = features.enrich(rows, params)
     enriched = enriched_rows.select(*features.ENRICHED_COLUMNS)
+    write_table(enriched, f"{out}/enriched")
+    enriched = spark.read.parquet(f"{out}/enriched")
     write_enriched_csv(enriched, f"{out}/cleaned_feed_csv")
 
     write_table(dimensions.region_dimension(region_master, params), f"{out}/dim_region")
@@ -56,7 +54,7 @@ def sales_etl(spark: SparkSession, feed: DataFrame, region_master: DataFrame, ou
     dim_region = broadcast_if_small(spark.read.parquet(f"{out}/dim_region"))
     dim_products = broadcast_if_small(spark.read.parquet(f"{out}/dim_products"))
     fact = dimensions.fact_sales(rows, dim_products, dim_region, params)
-    write_table(fact.sortWithinPartitions("date_key"), f"{out}/fact_sales")
+    write_fact(fact, f"{out}/fact_sales")
 
     write_table(rollups.monthly_kpis(enriched), f"{out}/agg_monthly_kpis")
     write_table(rollups.category_performance(enriched), f"{out}/agg_category_performance")
@@ -69,6 +67,6 @@ def sales_etl(spark: SparkSession, feed: DataFrame, region_master: DataFrame, ou
         log.info("rows read %s, kept %s, dropped: bad date %s, duplicate %s, not positive %s",
                  counts.rows_in, counts.rows_kept, counts.dropped_bad_date,
                  counts.dropped_duplicate, counts.dropped_not_positive)
-    wh = Warehouse.read(spark, out, enriched=enriched_from_clean(rows, params))
+    wh = Warehouse.read(spark, out)
     return EtlResult(warehouse=wh, clean_rows=rows, audit=audit, path=out)
 

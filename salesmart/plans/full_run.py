@@ -21,6 +21,7 @@ from salesmart.plans.etl import sales_etl
 from salesmart.plans.extracts import build_extracts, check_extracts, extract_bundle, extract_columns
 from salesmart.plans.forecasting import forecast_run
 from salesmart.plans.warehouse import Warehouse
+from salesmart.sources.csv import read_feed_csv
 from salesmart.sources.sinks import write_table
 from salesmart.sources.tables import read_table
 
@@ -96,11 +97,12 @@ def main(argv: list[str] | None = None) -> int:
     from salesmart.session import build_session
     ap = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     ap.add_argument("--data", required=True, help="folder holding pos_feed.parquet and region_master.parquet")
+    ap.add_argument("--csv", help="folder of till exports (name_<number>.csv) to load instead of pos_feed.parquet")
     ap.add_argument("--out", required=True, help="folder for the warehouse, extracts and checks")
     ap.add_argument("--master", default="local[*]")
     args = ap.parse_args(argv)
     spark = build_session(args.master)
-    result = full_run(spark, read_table(spark, args.data, "pos_feed"),
+    result = full_run(spark, read_feed_csv(spark, args.csv) if args.csv else read_table(spark, args.data, "pos_feed"),
                       read_table(spark, args.data, "region_master"), args.out)
     result.checks.orderBy("check", "table_name").show(100, truncate=False)
     return 0 if result.ok else 1

@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.config import DEFAULT, Params
 from salesmart.operators import cleaning, dimensions, features, rollups
@@ -17,6 +18,7 @@ from salesmart.schemas import FEED_COLUMNS, LINEAGE_COLUMNS
 from salesmart.session import broadcast_if_small, scratch_path
 from salesmart.sources.sinks import write_table
 
+FACT_MONTH = "sale_month"
 TABLE_NAMES = ("dim_region", "dim_date", "dim_customers", "dim_products", "fact_sales",
                "agg_monthly_kpis", "agg_category_performance", "agg_region_performance")
 
@@ -28,6 +30,23 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_fact(fact: DataFrame, path: str) -> None:
+    """Store the fact by sale month; large months are split over several files."""
+    by_month = fact.withColumn(FACT_MONTH, F.date_format("date_key", "yyyy-MM"))
+    write_table(by_month.hint("rebalance", FACT_MONTH).sortWithinPartitions(FACT_MONTH, "date_key"), path, [FACT_MONTH])
+
+
+def warehouse_sql(spark: SparkSession, path: str, statement: str) -> DataFrame:
+    """Answer a SELECT over a stored warehouse whose tables go by their names.
+
+    The names live in a session of their own, so they hide no view of the caller's."""
+    session = spark.newSession()
+    for name in TABLE_NAMES:
+        table = session.read.parquet(f"{path}/{name}")
+        table.drop(FACT_MONTH).createOrReplaceTempView(name)
+    return session.sql(statement)
+
+
 @dataclass
 class Warehouse:
     enriched: DataFrame
@@ -80,11 +99,14 @@ class Warehouse:
         """Write the eight warehouse tables under ``path``, replacing earlier ones.
         The fact is partitioned by sale month so month filters prune files."""
         for name, df in self.tables().items():
-            write_table(df, f"{path}/{name}")
+            write_fact(df, f"{path}/{name}") if name == "fact_sales" else write_table(df, f"{path}/{name}")
+        write_table(self.enriched, f"{path}/enriched")
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, enriched: DataFrame | None = None) -> "Warehouse":
+        """Open a stored warehouse from its path alone."""
         t = {name: spark.read.parquet(f"{path}/{name}") for name in TABLE_NAMES}
+        t["fact_sales"] = t["fact_sales"].drop(FACT_MONTH)
         t["dim_region"] = broadcast_if_small(t["dim_region"])
         return cls(enriched=enriched if enriched is not None else spark.read.parquet(f"{path}/enriched"),
                    **t)

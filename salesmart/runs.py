@@ -10,6 +10,7 @@ forecasts, quarantine, rollups) write under a fresh folder below the session's
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.config import DEFAULT
 from salesmart.operators import (
@@ -18,6 +19,7 @@ from salesmart.operators import (
 from salesmart.plans import etl, extracts, forecasting, incremental
 from salesmart.plans import full_run as full
 from salesmart.plans.warehouse import Warehouse
+from salesmart.plans.warehouse import warehouse_sql as stored_warehouse_sql
 from salesmart.session import broadcast_if_small, scratch_path
 from salesmart.sources.sinks import read_csv_folder, write_table
 from salesmart.sources.tables import read_table
@@ -262,6 +264,12 @@ def forecast_horizon_total(spark: SparkSession, d: str) -> DataFrame:
     return forecast.forecast_horizon_total(forecast_ensemble(spark, d))
 
 
+def category_horizon_totals(spark: SparkSession, d: str) -> DataFrame:
+    """Projected revenue per category over its forecast horizon, with its band."""
+    ensemble = category_forecasts(spark, d).filter(F.col("model") == P.model_names()[3])
+    return forecast.forecast_horizon_total(ensemble, ("category",))
+
+
 def region_forecasts(spark: SparkSession, d: str) -> DataFrame:
     s = forecast.keyed_series(_wh(spark, d).agg_region_performance, "region_name", "revenue", P.before)
     return forecast.forecast_all_models(s, ("region_name",), P)
@@ -421,6 +429,22 @@ def sales_etl(spark: SparkSession, d: str) -> DataFrame:
     return result.warehouse.fact_sales
 
 
+WEEKENDS_BY_STATE = """
+SELECT country, state, year, count(*) AS orders, CAST(sum(total_amount) AS DECIMAL(28,2)) AS revenue,
+       CAST(sum(if(is_weekend = 1, total_amount, 0)) AS DECIMAL(28,2)) AS weekend_revenue,
+       CAST(sum(if(is_weekend = 1, total_amount, 0)) AS DOUBLE) / CAST(sum(total_amount) AS DOUBLE) * 100 AS weekend_share_pct
+FROM fact_sales JOIN dim_region USING (region_id) JOIN dim_date USING (date_key)
+GROUP BY country, state, year
+"""
+
+
+def warehouse_sql(spark: SparkSession, d: str, statement: str = WEEKENDS_BY_STATE) -> DataFrame:
+    """Store the warehouse, then answer ``statement`` from the stored tables alone."""
+    out = scratch_path(spark, "warehouse")
+    etl.sales_etl(spark, _feed(spark, d), read_table(spark, d, "region_master"), out, P)
+    return stored_warehouse_sql(spark, out, statement)
+
+
 def forecast_run(spark: SparkSession, d: str) -> DataFrame:
     out = scratch_path(spark, "forecast_run")
     result = etl.sales_etl(spark, _feed(spark, d), read_table(spark, d, "region_master"), f"{out}/warehouse", P)

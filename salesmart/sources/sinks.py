@@ -33,7 +33,7 @@ def read_csv_folder(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 def write_json_object(df: DataFrame, path: str) -> None:
     """Write a one-row DataFrame as a single JSON object file (folder with one part)."""
-    df.coalesce(1).write.mode("overwrite").json(path)
+    df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(path)
 
 
 __all__ = ["write_table", "write_csv", "read_csv_folder", "write_json_object"]

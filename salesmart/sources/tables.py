@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.schemas import TABLES
@@ -15,3 +16,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table (``pos_feed``, ``feed_files``, ``region_master``,
     ``saved_views``) from ``data_dir`` with its explicit schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing is there yet, and not because it is damaged."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
