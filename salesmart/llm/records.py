@@ -13,6 +13,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -75,6 +76,22 @@ class WordTokenizer:
                 ids += own
         return np.array(ids, np.uint32), np.cumsum(sizes)
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words after a space. One of ASCII letters alone is a single piece, which
+        the tokenizer's model takes directly; byte-level models write the space as \u0120."""
+        model, plain = self.tokenizer.model, [w[1:].isascii() and w[1:].isalpha() for w in words]
+        others, other_ends = self._encode([w for w, p in zip(words, plain) if not p])
+        ids, sizes, at = [], [0], 0
+        for word, is_plain in zip(words, plain):
+            if is_plain:
+                own = [token.id for token in model.tokenize("\u0120" + word[1:])]
+            else:
+                own = others[other_ends[at]: other_ends[at + 1]].tolist()
+                at += 1
+            ids += own
+            sizes.append(len(own))
+        return np.array(ids, np.uint32), np.cumsum(sizes)
+
     def encode(self, texts: list[str], end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all texts, ``end`` after each text, and where each text ends."""
         split = [_BREAK.split(t) if _SPACES.search(t) else t.split(" ") for t in texts]
@@ -85,7 +102,7 @@ class WordTokenizer:
             self.numbers, self.ids, self.ends = {}, self.ids[:0], self.ends[:1]
         new = [w for w in words if w not in self.numbers]
         self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
-        ids, ends = self._encode(new)
+        ids, ends = self._encode_words(new)
         self.ids, self.ends = np.concatenate([self.ids, ids]), np.concatenate([self.ends, self.ends[-1] + ends[1:]])
         number = np.array([self.numbers[w] for w in words], np.int64)[coded.indices.to_numpy(zero_copy_only=False)]
         # The parts of all texts in order: a first part, the others, and the end.
@@ -102,7 +119,10 @@ class WordTokenizer:
         return pool[np.repeat(begin - done + size, size) + np.arange(size.sum())], done[place + counts + 1]
 
 
-_tokenizers: dict[str, WordTokenizer] = {}  # a worker that gets another task goes on with its words
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """One for all tasks of a worker, so that each goes on with the words of the last."""
+    return WordTokenizer(definition)
 
 
 def write_token_records(docs: DataFrame, definition: str, end: int, path: str | None = None, partitions: int | None = None) -> DataFrame:
@@ -124,8 +144,7 @@ def write_token_records(docs: DataFrame, definition: str, end: int, path: str |
     shared = session.sparkContext.broadcast(definition)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = str(zlib.crc32(shared.value.encode()))
-        tokenizer = _tokenizers.get(key) or _tokenizers.setdefault(key, WordTokenizer(shared.value))
+        tokenizer = _tokenizer(shared.value)
         width = 2 if max(tokenizer.tokenizer.get_vocab_size(), end + 1) <= 1 << 16 else 4
         part = TaskContext.get().partitionId()
         store, place = fs.FileSystem.from_uri(folder)
