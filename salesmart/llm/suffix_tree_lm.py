@@ -136,9 +136,8 @@ class SuffixTree:
             needed = np.unique(_context(self.contexts[k], k - 1))
 
 
-def _count_steps(texts: DataFrame, alphabet: Broadcast, depths: tuple[int, ...], shorter: np.ndarray | None) -> DataFrame:
-    """How often each context of ``depths`` is followed by each symbol; with ``shorter``, only
-    contexts that end in one of these."""
+def _count_steps(texts: DataFrame, alphabet: Broadcast, depths: tuple[int, ...], contexts: np.ndarray | None) -> DataFrame:
+    """How often each context of ``depths``, or each of ``contexts``, is followed by each symbol."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, list] = {k: [] for k in depths}
@@ -152,8 +151,8 @@ def _count_steps(texts: DataFrame, alphabet: Broadcast, depths: tuple[int, ...],
             following, before, behind = _steps(alphabet.value.symbols(words)[0], words.counts)
             for k in depths:
                 use = behind >= k
-                if shorter is not None:
-                    use &= _find(shorter, _context(before, k - 1))[1]
+                if contexts is not None:
+                    use &= _find(contexts, _context(before, k))[1]
                 found[k].append(np.unique((_context(before[use], k) << np.uint64(BITS)) | following[use], return_counts=True))
                 if len(found[k]) > 15:
                     found[k] = [merged(k)]
@@ -174,7 +173,9 @@ def learn_tree(texts: DataFrame, alphabet: Broadcast, tokens: int, least_share:
     either, however large the corpus, so the tree fits on every machine."""
     tree, least = SuffixTree(len(alphabet.value)), max(2.0, least_share * tokens)
     for depths in ((0, 1), (2,)):
-        steps = stored(_count_steps(texts, alphabet, depths, tree.contexts[1] if tree.contexts else None), "steps")
+        # Frequent pairs, counted in the first round, are the contexts of two words.
+        pairs = tree.nexts[1][tree.counts[1] >= 10 * least] if tree.contexts else None
+        steps = stored(_count_steps(texts, alphabet, depths, pairs), "steps")
         context = F.shiftrightunsigned("next", BITS).alias("context")
         contexts = steps.groupBy("depth", context).agg(F.sum("count").alias("total")).where(F.col("total") >= 10 * least).toArrow()
         nexts = steps.where(F.col("count") >= least).toArrow()
