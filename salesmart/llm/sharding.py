@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.storage import stored
+from salesmart.llm.text import in_order
 
 
 def balanced_shards(docs: DataFrame, shards: int, partitions: int | None = None) -> DataFrame:
@@ -37,7 +38,7 @@ def balanced_shards(docs: DataFrame, shards: int, partitions: int | None = None)
     starts = dict(zip((t.part for t in totals), accumulate([0] + [t.bytes for t in totals])))
 
     def place(key: tuple, table: pa.Table) -> pa.Table:
-        table = table.sort_by([("doc_id", "ascending"), ("text_crc32", "ascending")])
+        table = in_order(table, "doc_id", "text_crc32")
         size = table["size"].to_numpy()
         middle = starts[key[0].as_py()] + np.cumsum(size) - size + size // 2
         shard = np.minimum(middle * shards // total, shards - 1)

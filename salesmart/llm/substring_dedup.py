@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.storage import with_blocks
-from salesmart.llm.text import Words, window_prints, words_of
+from salesmart.llm.text import Words, in_order, window_prints, words_of
 
 SKETCH = "slice int, block int, cells binary"
 SHARED = "slice int, block int, shared binary"
@@ -53,10 +53,6 @@ class _Sketch:
             yield int(i), place, cell.astype(np.uint32)
 
 
-def _in_order(table: pa.Table) -> pa.Table:
-    return table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-
-
 def _windows(table: pa.Table, length: int) -> tuple[Words, np.ndarray, np.ndarray]:
     words = words_of(table["text"])
     prints, at = window_prints(words, length)
@@ -112,7 +108,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20, block_bytes: int
     blocks = with_blocks(docs.select("doc_id", "text"), block_bytes).groupBy("block")
 
     def write_sketch(key: tuple, table: pa.Table) -> pa.Table:
-        prints = np.unique(_windows(_in_order(table), length)[1])
+        prints = np.unique(_windows(in_order(table, "doc_id", "text"), length)[1])
         rows = [(i, key[0].as_py(), _pack(np.unique(cell))) for i, _, cell in sketch.slices(prints)]
         return pa.table(dict(zip(("slice", "block", "cells"), map(list, zip(*rows)))) if rows else
                         {"slice": [], "block": [], "cells": []},
@@ -120,7 +116,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20, block_bytes: int
 
     def candidates(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
         shared = dict(zip(replies["slice"].to_pylist(), replies["shared"].to_pylist()))
-        words, prints, _ = _windows(_in_order(table), length)
+        words, prints, _ = _windows(in_order(table, "doc_id", "text"), length)
         checks = window_prints(words, length, seed=1)[0]
         prints, first = np.unique(prints, return_index=True)
         out: dict[str, list] = {"slice": [], "block": [], "prints": [], "checks": []}
@@ -134,7 +130,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20, block_bytes: int
                                                ("prints", pa.binary()), ("checks", pa.binary())]))
 
     def remove(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
-        table = _in_order(table)
+        table = in_order(table, "doc_id", "text")
         words, prints, at = _windows(table, length)
         earlier = np.sort(np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(p.as_py(), np.uint64) for p in replies["prints"])]))
         late = np.zeros(len(prints), bool)

@@ -94,6 +94,12 @@ def by_bytes(batch: pa.RecordBatch, limit: int = 4 << 20) -> Iterator[pa.RecordB
         at = to
 
 
+def in_order(table: pa.Table, *columns: str) -> pa.Table:
+    """The rows in ascending order of ``columns``, nulls first, as Spark sorts."""
+    keys = [(c, "ascending") for c in columns]
+    return table.take(pc.sort_indices(table, sort_keys=keys, null_placement="at_start"))
+
+
 def words_of(texts: pa.Array | pa.ChunkedArray, separators: np.ndarray = WHITE_SPACE, lower: bool = False) -> Words:
     """Split every text into words; ``lower`` folds A-Z first."""
     data, offsets = text_bytes(texts)
