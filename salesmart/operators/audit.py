@@ -8,7 +8,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from salesmart.config import DEFAULT, Params
-from salesmart.operators.cleaning import typed_columns
+from salesmart.operators.cleaning import extract_feed, is_positive, recompute_total, typed_columns
 from salesmart.schemas import FEED_COLUMNS
 from salesmart.sources.csv import normalize_name_col
 
@@ -71,3 +71,35 @@ def late_arrivals(clean_rows: DataFrame, params: Params = DEFAULT) -> DataFrame:
                  F.coalesce(F.sum(F.when(late, F.col("total_amount"))), F.lit(0)).cast("decimal(28,2)")
                  .alias("late_revenue"),
                  F.max(delay).cast("int").alias("max_delay_days")))
+
+
+def kpi_restatements(feed: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Each month's revenue and orders as reported at every month end, and their change since
+    the month end before.
+
+    A transaction is reduced to the first line of each month in which it landed. Where a
+    month brings a line that comes earlier in file order than all before, that line's sale
+    is added to the reports from then on and the former one taken out."""
+    index = lambda c: F.year(c) * 12 + F.month(c) - 1
+    written = lambda c: F.format_string("%04d-%02d", F.floor(F.col(c) / 12), F.col(c) % 12 + 1)
+    lines = recompute_total(extract_feed(feed, params).filter(F.col("date").isNotNull()).withColumn("ok", is_positive()))
+    landed = lines.groupBy("transaction_id", index("loaded_at").alias("known")).agg(
+        F.min(F.struct("batch_id", "line_no", index("date").alias("month"), "ok", "total_amount")).alias("line"))
+    by_load = W.partitionBy("transaction_id").orderBy("known")
+    decided = landed.withColumn("now", F.min("line").over(by_load)).withColumn("before", F.lag("now").over(by_load)) \
+        .filter(~F.col("now").eqNullSafe(F.col("before")))
+    entry = lambda line, sign: F.when(F.col(line)["ok"], F.struct(
+        F.col(line)["month"].alias("month"), (F.col(line)["total_amount"] * sign).cast("decimal(28,2)").alias("revenue"), F.lit(sign).alias("orders")))
+    changes = (decided.select("known", F.explode(F.array(entry("now", 1), entry("before", -1))).alias("e")).filter("e IS NOT NULL")
+               .groupBy("e.month", "known").agg(F.sum("e.revenue").alias("revenue"), F.sum("e.orders").alias("orders")))
+    last = feed.agg(F.max(index("loaded_at")).alias("last"))
+    ends = changes.groupBy("month").agg(F.min("known").alias("first")).crossJoin(last) \
+        .select("month", F.explode(F.sequence("first", "last")).alias("known"))
+    so_far = W.partitionBy("month").orderBy("known")
+    reports = ends.join(changes, ["month", "known"], "left").select(
+        "month", "known", F.sum("revenue").over(so_far).cast("decimal(28,2)").alias("total_revenue"), F.sum("orders").over(so_far).alias("total_orders"))
+    change = lambda c: F.when(F.lag("total_orders").over(so_far) > 0, F.col(c) - F.lag(c).over(so_far))
+    return (reports.withColumns({"revenue_change": change("total_revenue").cast("decimal(28,2)"), "orders_change": change("total_orders")})
+            .filter("total_orders > 0")
+            .select(written("known").alias("known_at"), written("month").alias("year_month"),
+                    "total_revenue", "total_orders", "revenue_change", "orders_change"))

@@ -156,3 +156,30 @@ def forecast_by_model(forecasts: DataFrame, models: tuple[str, ...] = (),
     if date_to:
         out = out.filter(F.col("date") <= F.to_date(F.lit(date_to)))
     return out.select("year_month", "model", "predicted_revenue", "lower_ci", "upper_ci")
+
+
+def forecast_backtest(series: DataFrame, keys: tuple[str, ...], min_history: int = 12, params: Params = DEFAULT) -> DataFrame:
+    """How far each model was off when past months are forecast from earlier ones only.
+
+    Every beginning of a series with at least ``min_history`` months is forecast as a series
+    of its own. ``best`` marks the model with the smallest mean percentage error."""
+    keys = list(keys)
+    by_date = W.partitionBy(*keys).orderBy("date")
+    months = series.withColumns({"_at": F.row_number().over(by_date), "_n": F.count(F.lit(1)).over(W.partitionBy(*keys))})
+    first = F.greatest(F.col("_at"), F.lit(min_history))
+    begun = months.filter(first < F.col("_n")).select(
+        *keys, "date", "total_revenue", F.explode(F.sequence(first.cast("long"), F.col("_n") - 1)).alias("_cut"))
+    made = forecast_all_models(begun, (*keys, "_cut"), params).alias("f")
+    same = F.col("f.date") == F.col("s.date")
+    for k in keys:
+        same &= F.col(f"f.{k}").eqNullSafe(F.col(f"s.{k}"))
+    actual = F.col("s.total_revenue")
+    error = F.col("predicted_revenue") - actual
+    errors = made.join(series.alias("s"), same).groupBy(*[F.col(f"f.{k}").alias(k) for k in keys], "model").agg(
+        F.count(F.lit(1)).alias("forecasts"), F.avg(F.abs(error)).alias("mae"),
+        (F.avg(F.abs(error) / actual) * 100).alias("mape_pct"), F.avg(error).alias("bias"))
+    one = W.partitionBy(*keys)
+    order = F.array_position(F.array(*[F.lit(m) for m in params.model_names()]), F.col("model"))
+    close = F.col("mape_pct") <= F.min("mape_pct").over(one) + 1e-6
+    return (errors.withColumn("_order", F.when(close, order))
+            .select(*errors.columns, F.coalesce(F.col("_order") == F.min("_order").over(one), F.lit(False)).alias("best")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesmart.config import DEFAULT
 from salesmart.operators import (
-    audit, cleaning, dashboard, dimensions, forecast, kpis, quality, report, stats,
+    audit, cleaning, customers, dashboard, dimensions, features, forecast, kpis, quality, report, stats,
 )
 from salesmart.plans import etl, extracts, forecasting, incremental
 from salesmart.plans import full_run as full
@@ -87,6 +87,10 @@ def duplicate_transactions(spark: SparkSession, d: str) -> DataFrame:
     return audit.duplicate_transactions(_feed(spark, d), P)
 
 
+def kpi_restatements(spark: SparkSession, d: str) -> DataFrame:
+    return audit.kpi_restatements(_feed(spark, d), P)
+
+
 def late_arrivals(spark: SparkSession, d: str) -> DataFrame:
     return audit.late_arrivals(cleaning.clean_rows(_feed(spark, d), P), P)
 
@@ -230,8 +234,43 @@ def trend_summary(spark: SparkSession, d: str) -> DataFrame:
     return stats.trend_summary(forecast.monthly_series(_wh(spark, d).agg_monthly_kpis, P.before))
 
 
+# Customers
+
+def cohort_retention(spark: SparkSession, d: str) -> DataFrame:
+    return customers.cohort_retention(_wh(spark, d).fact_sales)
+
+
+def customer_segments(spark: SparkSession, d: str) -> DataFrame:
+    totals = customers.customer_totals(_wh(spark, d).fact_sales)
+    return customers.customer_segments(_written(spark, totals, "customer_totals"))
+
+
+def category_cross_sell(spark: SparkSession, d: str) -> DataFrame:
+    return customers.category_cross_sell(clean_feed(spark, d))
+
+
+def customer_history(spark: SparkSession, d: str) -> DataFrame:
+    return customers.customer_history(features.enrich(cleaning.clean_rows(_feed(spark, d), P), P))
+
+
 # Forecasts
 
+def _company_and_regions(spark: SparkSession, d: str) -> DataFrame:
+    """The monthly series of all sales, whose region is null, and of each region."""
+    wh = _wh(spark, d)
+    regions = forecast.keyed_series(wh.agg_region_performance, "region_name", "revenue", P.before)
+    company = forecast.monthly_series(wh.agg_monthly_kpis, P.before).withColumn("region_name", F.lit(None).cast("string"))
+    return _written(spark, regions.unionByName(company.select(regions.columns)), "monthly_series")
+
+
+def forecast_backtest(spark: SparkSession, d: str) -> DataFrame:
+    return forecast.forecast_backtest(_company_and_regions(spark, d), ("region_name",), params=P)
+
+
+def seasonal_decomposition(spark: SparkSession, d: str) -> DataFrame:
+    return stats.seasonal_decomposition(_company_and_regions(spark, d), "region_name")
+
+
 def monthly_series(spark: SparkSession, d: str) -> DataFrame:
     return forecast.monthly_series(_wh(spark, d).agg_monthly_kpis, P.before)
 
