@@ -58,12 +58,10 @@ def trim_text(parsed: DataFrame) -> DataFrame:
     return parsed.withColumns({c: blank_to_null(c) for c in TEXT_COLUMNS})
 
 
-def is_positive() -> Column:
-    """Step 3's test on the supplied values; a null fails."""
-    return F.coalesce(
-        (F.col("quantity") > 0) & (F.col("price_per_unit") > 0) & (F.col("total_amount") > 0),
-        F.lit(False),
-    )
+def is_positive(values: dict[str, Column] | None = None) -> Column:
+    """Step 3's test on the supplied values, by default the columns of their names; a null fails."""
+    quantity, price, total = ((values or {}).get(c, F.col(c)) for c in ("quantity", "price_per_unit", "total_amount"))
+    return F.coalesce((quantity > 0) & (price > 0) & (total > 0), F.lit(False))
 
 
 def first_copies(valid: DataFrame) -> DataFrame:
@@ -137,22 +135,19 @@ def quarantine_rows(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
     copies of the kept line) or ``not_positive`` (step 3). Lines are matched to their
     transaction's first key by a join rather than a window, so a transaction landed
     very many times is spread by the skew-aware join instead of sorted in one task.
+    Kept lines that landed once leave right after the join; only the others are grouped
+    to tell the copies of a line apart.
     """
-    raw_cols = list(raw.columns)
     typed = typed_columns(params)
-    both = raw.select(*raw_cols, *[typed[c].alias(f"_{c}") for c in
-                                   ("date", "quantity", "price_per_unit", "total_amount")])
-    bad = both.filter(F.col("_date").isNull()).select(*raw_cols, F.lit("bad_date").alias("reason"))
-    valid = both.filter(F.col("_date").isNotNull())
-    first_key = valid.groupBy("transaction_id").agg(F.min(F.struct(*ORDER_KEY)).alias("_k"))
-    matched = valid.join(first_key, "transaction_id")
-    at_first = F.struct(*ORDER_KEY) == F.col("_k")
-    later = matched.filter(~at_first).select(*raw_cols, F.lit("duplicate").alias("reason"))
-    ok = F.coalesce((F.col("_quantity") > 0) & (F.col("_price_per_unit") > 0)
-                    & (F.col("_total_amount") > 0), F.lit(False))
-    firsts = (matched.filter(at_first).groupBy(*raw_cols)
-              .agg(F.count(F.lit(1)).alias("_copies"), F.first(ok).alias("_ok")))
-    repeats = (firsts.withColumn("_n", F.explode(F.array_repeat(F.lit(1), (F.col("_copies") - 1).cast("int"))))
-               .select(*raw_cols, F.lit("duplicate").alias("reason")))
-    rejected = firsts.filter(~F.col("_ok")).select(*raw_cols, F.lit("not_positive").alias("reason"))
-    return bad.unionByName(later).unionByName(repeats).unionByName(rejected)
+    dated = raw.select("transaction_id", *ORDER_KEY, typed["date"].alias("_date")).filter(F.col("_date").isNotNull())
+    first_key = dated.groupBy("transaction_id").agg(F.min(F.struct(*ORDER_KEY)).alias("_key"), F.count(F.lit(1)).alias("_lines"))
+    checked = raw.select("*", typed["date"].isNotNull().alias("_dated"), is_positive(typed).alias("_ok"))
+    step = (F.when(~F.col("_dated"), "bad_date").when(F.struct(*ORDER_KEY) != F.col("_key"), "duplicate")
+            .when(~F.col("_ok"), "not_positive").otherwise("kept"))
+    lines = (checked.join(first_key, "transaction_id", "left").withColumn("_step", step)
+             .filter((F.col("_step") != "kept") | (F.col("_lines") > 1))
+             .groupBy(*raw.columns, "_step").agg(F.count(F.lit(1)).cast("int").alias("_copies")))
+    # Of equal lines at the first key, one is kept or not positive and the others repeat it.
+    reasons = (F.when(F.col("_step").isin("bad_date", "duplicate"), F.array_repeat("_step", F.col("_copies")))
+               .otherwise(F.concat(F.array("_step"), F.array_repeat(F.lit("duplicate"), F.col("_copies") - 1))))
+    return lines.select(*raw.columns, F.explode(reasons).alias("reason")).filter("reason != 'kept'")
