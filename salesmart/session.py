@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
+# Most bytes a side may have to be broadcast to every executor.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def build_session(master: str = "local[*]", app: str = "salesmart", shuffle_partitions: int = 8,
@@ -60,8 +60,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/salesmart/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting it below ``max_rows``; otherwise let the
-    planner choose (sort-merge with AQE skew handling)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast ``df`` only after measuring it at no more than ``max_bytes``; otherwise let the
+    planner choose (sort-merge with AQE skew handling). A value counts as its text and 8 bytes."""
+    row = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + 8 for c in df.columns), F.lit(0).cast("long"))
+    size = df.agg(F.sum(row)).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
