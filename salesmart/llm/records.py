@@ -58,9 +58,9 @@ class WordTokenizer:
 
     Such a tokenizer begins a new piece at every space before a visible sign, so a text's ids
     are those of its parts cut there, in order. The ids of up to about ``max_words`` parts
-    are kept from call to call."""
+    that a call met more than once are kept for the next."""
 
-    def __init__(self, definition: str, max_words: int = 1_000_000):
+    def __init__(self, definition: str, max_words: int = 250_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks of an executor share its cores
         from tokenizers import Tokenizer
         self.tokenizer, self.max_words = Tokenizer.from_str(definition), max_words
@@ -98,23 +98,29 @@ class WordTokenizer:
         counts = np.array([len(s) - 1 for s in split], np.int64)
         coded = pa.array([part for s in split for part in s[1:]], pa.string()).dictionary_encode()
         words = [" " + w for w in coded.dictionary.to_pylist()]
+        index = coded.indices.to_numpy(zero_copy_only=False)
         if len(self.numbers) > self.max_words:
             self.numbers, self.ids, self.ends = {}, self.ids[:0], self.ends[:1]
-        new = [w for w in words if w not in self.numbers]
-        self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
-        ids, ends = self._encode_words(new)
-        self.ids, self.ends = np.concatenate([self.ids, ids]), np.concatenate([self.ends, self.ends[-1] + ends[1:]])
-        number = np.array([self.numbers[w] for w in words], np.int64)[coded.indices.to_numpy(zero_copy_only=False)]
+        number = np.array([self.numbers.get(w, -1) for w in words], np.int64)
+        new = np.flatnonzero(number < 0)
+        ids, ends = self._encode_words([words[i] for i in new])
+        word_begin, word_size = self.ends[number], self.ends[number + 1] - self.ends[number]
+        word_begin[new], word_size[new] = len(self.ids) + ends[:-1], np.diff(ends)
         # The parts of all texts in order: a first part, the others, and the end.
         heads, head_ends = self._encode([s[0] for s in split])
-        pool = np.concatenate([self.ids, heads, np.array([end], np.uint32)])
+        pool = np.concatenate([self.ids, ids, heads, np.array([end], np.uint32)])
         place = np.arange(len(texts)) + np.cumsum(counts + 1) - (counts + 1)
-        begin = np.full(len(texts) + len(texts) + len(number), len(pool) - 1)
+        begin = np.full(len(texts) + len(texts) + len(index), len(pool) - 1)
         size = np.ones(len(begin), np.int64)
         others = np.ones(len(begin), bool)
         others[place], others[place + counts + 1] = False, False
-        begin[place], size[place] = len(self.ids) + head_ends[:-1], np.diff(head_ends)
-        begin[others], size[others] = self.ends[number], self.ends[number + 1] - self.ends[number]
+        begin[place], size[place] = len(self.ids) + len(ids) + head_ends[:-1], np.diff(head_ends)
+        begin[others], size[others] = word_begin[index], word_size[index]
+        # A word met once is mostly junk or a number, and not worth its memory.
+        often = np.bincount(index, minlength=len(words))[new] > 1
+        self.numbers.update(zip([words[i] for i in new[often]], range(len(self.numbers), len(words) + len(self.numbers))))
+        self.ids = np.concatenate([self.ids, ids[np.repeat(often, np.diff(ends))]])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.diff(ends)[often])])
         done = np.cumsum(size)
         return pool[np.repeat(begin - done + size, size) + np.arange(size.sum())], done[place + counts + 1]
 

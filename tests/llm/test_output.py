@@ -7,15 +7,15 @@ import numpy as np
 import pytest
 from corpus import table, texts
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from salesmart.llm.mixing import mix_sources, temper
-from salesmart.llm.records import frame, read_token_records, unframe, write_token_records
+from salesmart.llm.records import WordTokenizer, frame, read_token_records, unframe, write_token_records
 from salesmart.llm.runs import tokenizer_definition
 from salesmart.llm.sharding import balanced_shards
 
 
 def test_records_round_trip(spark):
-    from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(tokenizer_definition())
     rows = [r for r in texts(7) if r[0] is not None] + [(700, "a <|endoftext|> b"), (701, "don't  stop \n\n now"), (702, " lead and trail ")]
     got = read_token_records(write_token_records(table(spark, rows), tokenizer_definition(), end=2, partitions=5)).orderBy("start").collect()
@@ -76,3 +76,15 @@ def test_pipeline_stages(spark):
         assert kept.columns == docs.columns, name
     index = corpus_pipeline.run(spark, data)
     assert 0 < index.select("doc_id").distinct().count() < docs.count()
+
+
+def test_tokenizer_gives_the_same_ids_whatever_it_remembers():
+    definition = tokenizer_definition()
+    plain = Tokenizer.from_str(definition)
+    texts = ["one two two", "", " ", "two  one", "é two é one", "once two"]
+    for limit in (0, 1, 100):
+        tokenizer = WordTokenizer(definition, limit)
+        for _ in range(3):
+            ids, ends = tokenizer.encode(texts, 2)
+            expected = [plain.encode(t, add_special_tokens=False).ids + [2] for t in texts]
+            assert ids.tolist() == sum(expected, []) and np.diff(ends, prepend=0).tolist() == [len(e) for e in expected]
