@@ -133,7 +133,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, length: int = 10,
     words inside any passage), ``items`` (ids found, as sorted strings) and the longest match:
     how many words, from which word of the document on, and of which item.
 
-    Each run of documents with some 16 MB of text is one shard. Its suffix array holds the suffixes that begin
+    Each run of documents with some 4 MB of text is one shard. Its suffix array holds the suffixes that begin
     with words of the benchmark, and every benchmark suffix is searched in it; no
     document leaves its partition. Every task gets the benchmark, so one of more than
     ``max_benchmark_bytes`` is refused: search it in parts. Null and empty texts have no
@@ -146,7 +146,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, length: int = 10,
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = _Benchmark(items, length)
-        for batch in (part for whole in batches for part in by_bytes(whole, 16 << 20)):
+        for batch in (part for whole in batches for part in by_bytes(whole)):
             found = index.search(batch)
             yield pa.RecordBatch.from_arrays(
                 [*(batch[f"keep_{i}"] for i in range(len(keep))),
