@@ -21,8 +21,10 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    found = near_dedup.near_duplicates(docs)
+    """Keep the document with the smallest id of each group of near-duplicates, which have 80 %
+    of their shingles in common. With 36 bands a pair just at 80 % is missed less than once in
+    a million."""
+    found = near_dedup.near_duplicates(docs, percent=80, bands=36)
     return docs.join(found.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -78,6 +78,13 @@ def test_pipeline_stages(spark):
     assert 0 < index.select("doc_id").distinct().count() < docs.count()
 
 
+def test_pipeline_drops_copies_that_share_four_fifths(spark):
+    import corpus_pipeline
+    text = lambda *changed: " ".join(f"{'x' if i in changed else 'w'}{i}" for i in range(60))
+    docs = table(spark, [(1, text()), (2, text(30)), (3, text(20, 40))])  # 51 of 61 shingles in common, then 46 of 66
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3}
+
+
 def test_tokenizer_gives_the_same_ids_whatever_it_remembers():
     definition = tokenizer_definition()
     plain = Tokenizer.from_str(definition)
