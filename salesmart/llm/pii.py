@@ -63,7 +63,7 @@ def find_personal_data(docs: DataFrame, min_share: float = 0.5, min_bits: float
 
     Returns ``doc_id, spans``: first those of the patterns, then of kind ``term`` the words
     that stay telling after the data itself is removed. How strongly a word reveals a piece of
-    personal data (an entity) is estimated from the corpus: of the documents with the word, at
+    personal data (an entity) is estimated from the corpus: of the texts with the word, at
     least ``min_share`` hold the entity, which is ``min_bits`` bits more than by chance, and the
     two meet in ``min_texts`` different texts. Such words are marked where the entity stands.
 
@@ -87,9 +87,10 @@ def find_personal_data(docs: DataFrame, min_share: float = 0.5, min_bits: float
                    .agg(F.count("*").alias("both"), F.first("texts").alias("texts")).where(F.col("both") >= min_texts), "pairs")
     leaks = pairs.limit(0).select("entity", "term")
     if not pairs.isEmpty():
-        # How many documents of the whole corpus have each of these words.
-        rows = docs.count()
-        holding = docs.select(F.explode(words(text)).alias("term")).groupBy("term").agg(F.count("*").alias("holding"))
+        # How many different texts of the whole corpus have each of these words.
+        rows = every.select("text_id").distinct().count()
+        different = docs.groupBy(F.xxhash64(text).alias("text_id")).agg(F.first(F.array_join(words(text), " ")).alias("words"))
+        holding = different.select(F.explode(F.split("words", " ")).alias("term")).groupBy("term").agg(F.count("*").alias("holding"))
         share = F.col("both") / F.col("holding")
         leaks = pairs.join(holding, "term").where(
             (share >= min_share) & (F.log2(share * rows / F.col("texts")) >= min_bits)).select("entity", "term")

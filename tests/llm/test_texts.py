@@ -52,6 +52,14 @@ def test_personal_data(spark):
     assert find_personal_data(table(spark, [])).count() == 0
 
 
+def test_copies_do_not_hide_telling_words(spark):
+    # A made-up name and address, in four texts of ten copies each.
+    rows = [(i, f"Zebulon{' wrote' * (i % 4)} from zeb@home.example") for i in range(40)]
+    rows += [(100 + i, f"wrote from about things number {i}") for i in range(300)]
+    found = find_personal_data(table(spark, rows)).where("doc_id < 40").select(written(F.col("spans")).alias("spans")).collect()
+    assert len(found) == 40 and all(r.spans.endswith(",term:0:7") for r in found)
+
+
 def test_language_model_learns_what_follows(spark):
     rng = random.Random(5)
     chain = {"a": "bc", "b": "cd", "c": "da", "d": "ab"}
