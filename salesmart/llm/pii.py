@@ -61,10 +61,10 @@ def base_spans(text: Column) -> Column:
 def find_personal_data(docs: DataFrame, min_share: float = 0.5, min_bits: float = 6.0, min_texts: int = 3) -> DataFrame:
     """Find personal data in ``docs(doc_id, text)`` and the words that reveal it.
 
-    Returns ``doc_id, spans``: first those of the patterns, then of kind ``term`` the words
-    that stay telling after the data itself is removed. How strongly a word reveals a piece of
-    personal data (an entity) is estimated from the corpus: of the texts with the word, at
-    least ``min_share`` hold the entity, which is ``min_bits`` bits more than by chance, and the
+    Returns ``doc_id, spans, text``, the text being :func:`redacted`. Spans are first those of
+    the patterns, then of kind ``term`` the words that stay telling after the data itself is
+    removed. How strongly a word reveals a piece of personal data (an entity) is estimated from
+    the corpus: of the texts with the word, at least ``min_share`` hold the entity, which is ``min_bits`` bits more than by chance, and the
     two meet in ``min_texts`` different texts. Such words are marked where the entity stands.
 
     Copies of one text count once as evidence. Null texts are empty, repeated rows are each
@@ -73,7 +73,10 @@ def find_personal_data(docs: DataFrame, min_share: float = 0.5, min_bits: float
     text = F.coalesce(F.col("text"), F.lit(""))
     every = docs.select("doc_id", text.alias("text")).select(
         "doc_id", base_spans(F.col("text")).alias("spans"), F.xxhash64("text").alias("text_id"), "text")
-    every = stored(every.withColumn("text", F.when(F.size("spans") > 0, F.col("text"))), "spans")
+    # Texts without personal data have a column of their own, which only the result reads.
+    holds = F.size("spans") > 0
+    every = stored(every.select("doc_id", "spans", "text_id", F.when(holds, F.col("text")).alias("text"),
+                                F.when(~holds, F.col("text")).alias("plain")), "spans")
     holders = every.where("text is not null")
 
     entity = F.explode(F.array_distinct(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], F.lower(s["match"])))))
@@ -102,8 +105,25 @@ def find_personal_data(docs: DataFrame, min_share: float = 0.5, min_bits: float
     free = F.filter(spans(F.col("text"), pattern, "term"), lambda t: ~F.exists(
         "spans", lambda s: (t["start"] < s["end"]) & (s["start"] < t["end"])))
     marked = every.join(telling, "text_id", "left")
-    return marked.select("doc_id", F.when(F.col("terms").isNotNull() & F.col("text").isNotNull(), F.concat("spans", free))
-                         .otherwise(F.col("spans")).alias("spans"))
+    found = F.when(F.col("terms").isNotNull() & F.col("text").isNotNull(), F.concat("spans", free)).otherwise(F.col("spans"))
+    return marked.select("doc_id", found.alias("spans"), F.coalesce("text", "plain").alias("text")) \
+        .select("doc_id", "spans", redacted(F.col("text"), F.col("spans")).alias("text"))
+
+
+def redacted(text: Column, found: Column) -> Column:
+    """``text`` with its kind in brackets for each piece of personal data, and without telling
+    words. Pieces that overlap are replaced as one, named by the first."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def add(done: Column, span: Column) -> Column:
+        before = F.substring(text, done["at"] + 1, span["start"] - done["at"])
+        name = F.when(span["kind"] == "term", "").otherwise(F.concat(F.lit("["), span["kind"], F.lit("]")))
+        part = F.when(span["start"] >= done["at"], F.concat(before, name)).otherwise("")
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["parts"], F.array(part)).alias("parts"))
+
+    by_place = F.array_sort(F.transform(found, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    rest = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
+    return F.when(F.size(found) == 0, text).otherwise(F.aggregate(by_place, start.cast("struct<at:int,parts:array<string>>"), add, rest))
 
 
 def written(found: Column) -> Column:

@@ -52,6 +52,16 @@ def test_personal_data(spark):
     assert find_personal_data(table(spark, [])).count() == 0
 
 
+def test_personal_data_is_taken_out_of_the_texts(spark):
+    # Made-up addresses and numbers; an address that ends in another one is replaced once.
+    rows = [(1, "é a.b@x.example.com, c@10.0.0.1 or @no"), (2, "4539 1488 0343 6467"), (3, None), (4, "nothing")]
+    rows += [(20 + i, f"Zebulon{' wrote' * i} from zeb@home.example about") for i in range(4)]
+    rows += [(40 + i, f"wrote from about things number {i}") for i in range(300)]
+    clean = {r.doc_id: r.text for r in find_personal_data(table(spark, rows)).collect()}
+    assert [clean[i] for i in (1, 2, 3, 4)] == ["é [email], [email] or @no", "[card]", "", "nothing"]
+    assert clean[21] == " wrote from [email] about" and clean[45] == rows[13][1]
+
+
 def test_copies_do_not_hide_telling_words(spark):
     # A made-up name and address, in four texts of ten copies each.
     rows = [(i, f"Zebulon{' wrote' * (i % 4)} from zeb@home.example") for i in range(40)]
