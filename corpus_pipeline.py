@@ -41,8 +41,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write the token ids as framed records and return their index."""
-    return records.write_token_records(docs, tokenizer_definition(), end=2)
+    """Write the token ids as framed records and return their index. The documents are shuffled,
+    so that every stretch has the mix of the whole and the copies of one stand apart."""
+    shuffled = F.xxhash64("doc_id", F.monotonically_increasing_id(), F.lit(11))  # copies differ by their row
+    return records.write_token_records(docs, tokenizer_definition(), end=2, order=shuffled)
 
 
 STAGES = [

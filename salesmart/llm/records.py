@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.storage import stored
@@ -131,9 +131,10 @@ def _tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
-def write_token_records(docs: DataFrame, definition: str, end: int, path: str | None = None, partitions: int | None = None) -> DataFrame:
-    """Encode ``docs(doc_id, text)`` and write the ids, in ascending order of doc_id, to record
-    files in ``path``, a folder that every executor reaches (by default a new one in the
+def write_token_records(docs: DataFrame, definition: str, end: int, path: str | None = None, partitions: int | None = None,
+                        order: Column | None = None) -> DataFrame:
+    """Encode ``docs(doc_id, text)`` and write the ids, in ascending order of doc_id or of
+    ``order``, to record files in ``path``, a folder that every executor reaches (by default a new one in the
     session's shared folder). ``definition`` is a tokenizer's JSON text; each document ends
     with the id ``end``.
 
@@ -174,7 +175,10 @@ def write_token_records(docs: DataFrame, definition: str, end: int, path: str |
         if out:
             out.close()
 
-    ordered = docs.select("doc_id", "text").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
+    key, rows = "doc_id", docs.select("doc_id", "text")
+    if order is not None:
+        key, rows = "order", docs.select("doc_id", "text", order.alias("order"))
+    ordered = rows.repartitionByRange(parts, key).sortWithinPartitions(key).select("doc_id", "text")
     index = stored(ordered.mapInArrow(write, INDEX), "record-index")
     return index.withColumn("file", F.concat(F.lit(folder + "/"), "file"))
 

@@ -85,6 +85,14 @@ def test_pipeline_drops_copies_that_share_four_fifths(spark):
     assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3}
 
 
+def test_pipeline_writes_records_in_mixed_order(spark):
+    import corpus_pipeline
+    docs = table(spark, [(i // 2, f"text {i // 2}") for i in range(800)])
+    ids = [r.doc_id for r in corpus_pipeline.write_tokens(spark, docs, "").orderBy("part", "before").collect()]
+    assert sorted(ids) == [i // 2 for i in range(800)]
+    assert sum(a == b for a, b in zip(ids, ids[1:])) < 20 and 150 < np.mean(ids[:400]) < 250
+
+
 def test_tokenizer_gives_the_same_ids_whatever_it_remembers():
     definition = tokenizer_definition()
     plain = Tokenizer.from_str(definition)
