@@ -10,8 +10,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import (decontamination, embedding_dedup, mixing, near_dedup, pii, quality, records,
-                           sharding, substring_dedup, suffix_tree_lm)
+from salesmart.llm import (collocations, decontamination, embedding_dedup, mixing, near_dedup, pii, quality, quality_rules, records,
+                           sharding, substring_dedup, suffix_tree_lm, whitening)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -99,3 +99,26 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _fold(F.col("doc_id"), 7) == 2
     scored = suffix_tree_lm.score_texts(_table(spark, data_dir, "documents").withColumn("learn", ~held_out))
     return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four directions in which embeddings vary most, one row each."""
+    white = whitening.whiten(_table(spark, data_dir, "embeddings"), components=4)
+    return white.select("*", F.posexplode(F.arrays_zip("whitened", "explained"))).select(
+        "vec_id", (F.col("pos") + 1).alias("component"), "n", F.col("deviation").cast("long").alias("deviation"),
+        "col.whitened", "col.explained", "identity_error")
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in each language that hold together best."""
+    found = collocations.mine_collocations(_table(spark, data_dir, "documents"), threshold=10, longest=3, top=2000, covered=50)
+    return found.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", F.col("count").alias("a"), F.col("left_count").alias("l"),
+                        F.col("right_count").alias("r"), F.col("total").alias("n"), "score")
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents break a quality rule, with the counts behind the verdict."""
+    judged = quality_rules.apply_rules(_table(spark, data_dir, "documents"))
+    base_failed = F.expr(f"{quality_rules.RULES['short']} or {quality_rules.RULES['repeats']}")
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         base_failed.alias("base_failed"), F.col("rejected_by").isNull().alias("kept"), "rejected_by")

@@ -26,6 +26,9 @@ def _separators(*ranges: tuple[int, int]) -> np.ndarray:
 #: Bytes that end a word: white space only, or every ASCII sign but letters and digits.
 WHITE_SPACE = _separators((0x09, 0x0D), (0x20, 0x20))
 NOT_ALPHANUMERIC = _separators((0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F))
+#: Blanks within a line, and the signs and line ends that no phrase runs across: .,;:!?
+BLANK = _separators((0x09, 0x09), (0x20, 0x20))
+PHRASE_END = _separators((0x0A, 0x0D), *((ord(c), ord(c)) for c in ".,;:!?"))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
