@@ -28,6 +28,7 @@ from salesmart.schemas import FEED_COLUMNS, LINEAGE_COLUMNS
 TEXT_COLUMNS = ("customer_id", "gender", "product_category", "region")
 CLEAN_COLUMNS = FEED_COLUMNS
 ORDER_KEY = ("batch_id", "line_no")
+FURTHER = "further"
 
 
 def typed_columns(params: Params = DEFAULT) -> dict[str, Column]:
@@ -46,11 +47,17 @@ def extract_feed(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
 
     Text columns pass through unchanged. Dates must be real dates in one of
     ``params.date_formats``; ages and quantities are whole numbers; prices and
-    totals are plain decimals held to two places (half away from zero).
+    totals are plain decimals held to two places (half away from zero). A struct
+    ``further`` with other columns of the export goes along unchanged.
     """
     typed = typed_columns(params)
     return raw.select(*[typed[c].alias(c) if c in typed else F.col(c)
-                        for c in (*FEED_COLUMNS, *LINEAGE_COLUMNS)])
+                        for c in (*FEED_COLUMNS, *LINEAGE_COLUMNS, *further_columns(raw))])
+
+
+def further_columns(rows: DataFrame) -> list[str]:
+    """``further`` if the feed was read with the other columns of its export."""
+    return [c for c in rows.columns if c == FURTHER]
 
 
 def trim_text(parsed: DataFrame) -> DataFrame:
@@ -98,7 +105,34 @@ def clean_rows(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
     parsed = trim_text(extract_feed(raw, params))
     valid = parsed.filter(F.col("date").isNotNull())
     kept = first_copies(valid).filter(is_positive())
-    return standardize_text(recompute_total(kept)).select(*CLEAN_COLUMNS, *LINEAGE_COLUMNS)
+    return standardize_text(recompute_total(kept)).select(*CLEAN_COLUMNS, *LINEAGE_COLUMNS, *further_columns(raw))
+
+
+def judged_transactions(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Every transaction of the feed and what cleaning makes of it, in one scan and one shuffle.
+
+    ``step`` is ``kept`` for the rows of :func:`clean_rows`, ``not_positive`` for those that step 3
+    drops, and ``bad_date`` where no line has a date. ``lines`` and ``dated_lines`` count the
+    transaction's lines, so that :func:`audit_of` needs no second look at the feed."""
+    parsed = trim_text(extract_feed(raw, params))
+    dated = F.col("date").isNotNull()
+    rest = [c for c in parsed.columns if c not in ("transaction_id", *ORDER_KEY)]
+    firsts = parsed.groupBy("transaction_id").agg(
+        F.min(F.when(dated, F.struct(*ORDER_KEY, *rest))).alias("_first"),
+        F.count(F.lit(1)).alias("lines"), F.count_if(dated).alias("dated_lines"))
+    step = F.when(F.col("date").isNull(), "bad_date").when(is_positive(), "kept").otherwise("not_positive")
+    judged = firsts.select("transaction_id", "_first.*", "lines", "dated_lines").withColumn("step", step)
+    return standardize_text(recompute_total(judged)).select(
+        *CLEAN_COLUMNS, *LINEAGE_COLUMNS, *further_columns(raw), "lines", "dated_lines", "step")
+
+
+def audit_of(judged: DataFrame) -> DataFrame:
+    """The row of :func:`clean_audit` from the stored :func:`judged_transactions`."""
+    counts = {
+        "rows_in": F.sum("lines"), "dropped_bad_date": F.sum(F.col("lines") - F.col("dated_lines")),
+        "dropped_duplicate": F.sum(F.greatest(F.col("dated_lines") - 1, F.lit(0))),
+        "dropped_not_positive": F.count_if(F.col("step") == "not_positive"), "rows_kept": F.count_if(F.col("step") == "kept")}
+    return judged.agg(*[F.coalesce(c, F.lit(0)).cast("bigint").alias(name) for name, c in counts.items()])
 
 
 def clean_feed(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
@@ -140,11 +174,13 @@ def quarantine_rows(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """
     typed = typed_columns(params)
     dated = raw.select("transaction_id", *ORDER_KEY, typed["date"].alias("_date")).filter(F.col("_date").isNotNull())
-    first_key = dated.groupBy("transaction_id").agg(F.min(F.struct(*ORDER_KEY)).alias("_key"), F.count(F.lit(1)).alias("_lines"))
+    first_key = dated.groupBy(F.col("transaction_id").alias("_id")).agg(
+        F.min(F.struct(*ORDER_KEY)).alias("_key"), F.count(F.lit(1)).alias("_lines"))
     checked = raw.select("*", typed["date"].isNotNull().alias("_dated"), is_positive(typed).alias("_ok"))
     step = (F.when(~F.col("_dated"), "bad_date").when(F.struct(*ORDER_KEY) != F.col("_key"), "duplicate")
             .when(~F.col("_ok"), "not_positive").otherwise("kept"))
-    lines = (checked.join(first_key, "transaction_id", "left").withColumn("_step", step)
+    # Lines without an id count as one transaction, here as in the cleaning itself.
+    lines = (checked.join(first_key, F.col("transaction_id").eqNullSafe(F.col("_id")), "left").withColumn("_step", step)
              .filter((F.col("_step") != "kept") | (F.col("_lines") > 1))
              .groupBy(*raw.columns, "_step").agg(F.count(F.lit(1)).cast("int").alias("_copies")))
     # Of equal lines at the first key, one is kept or not positive and the others repeat it.

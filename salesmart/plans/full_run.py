@@ -19,7 +19,7 @@ from salesmart.config import DEFAULT, Params
 from salesmart.operators import kpis, quality, stats
 from salesmart.plans.etl import sales_etl
 from salesmart.plans.extracts import build_extracts, check_extracts, extract_bundle, extract_columns
-from salesmart.plans.forecasting import forecast_run
+from salesmart.plans.forecasting import FORECAST_SCHEMA, forecast_run, read_forecasts
 from salesmart.plans.warehouse import Warehouse
 from salesmart.sources.csv import read_feed_csv
 from salesmart.sources.sinks import write_table
@@ -52,9 +52,12 @@ def kpi_tables(wh: Warehouse, params: Params = DEFAULT) -> dict[str, DataFrame]:
     }
 
 
-def all_checks(feed: DataFrame, clean: DataFrame, wh: Warehouse, forecasts: DataFrame,
+def all_checks(feed: DataFrame, clean: DataFrame, wh: Warehouse, forecasts: DataFrame | None,
                region_index: DataFrame, extract_checks: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Every check; without ``forecasts`` those of the forecast models see no rows and fail."""
     t = wh.tables()
+    if forecasts is None:
+        forecasts = feed.sparkSession.createDataFrame([], FORECAST_SCHEMA)
     parts = [
         quality.check_unique(t),
         quality.check_not_null(wh.fact_sales),
@@ -76,12 +79,14 @@ def all_checks(feed: DataFrame, clean: DataFrame, wh: Warehouse, forecasts: Data
 
 
 def full_run(spark: SparkSession, feed: DataFrame, region_master: DataFrame, out: str,
-             params: Params = DEFAULT) -> RunResult:
+             params: Params = DEFAULT, refit: bool = True) -> RunResult:
+    """Run everything under ``out``. Without ``refit`` the forecasts that an earlier run saved
+    there are published again; if there are none, their extract is left out."""
     etl = sales_etl(spark, feed, region_master, f"{out}/warehouse", params)
     wh = etl.warehouse
     for name, df in kpi_tables(wh, params).items():
         write_table(df, f"{out}/kpis/{name}")
-    forecasts = forecast_run(spark, wh, f"{out}/forecast", params)
+    forecasts = forecast_run(spark, wh, f"{out}/forecast", params) if refit else read_forecasts(spark, f"{out}/forecast/forecasts")
     extracts = build_extracts(wh, forecasts, params)
     manifest = extract_bundle(spark, extracts, f"{out}/extracts")
     extract_checks = check_extracts(spark, manifest, f"{out}/extracts", extract_columns(extracts))
@@ -99,11 +104,12 @@ def main(argv: list[str] | None = None) -> int:
     ap.add_argument("--data", required=True, help="folder holding pos_feed.parquet and region_master.parquet")
     ap.add_argument("--csv", help="folder of till exports (name_<number>.csv) to load instead of pos_feed.parquet")
     ap.add_argument("--out", required=True, help="folder for the warehouse, extracts and checks")
+    ap.add_argument("--keep-forecasts", action="store_true", help="publish the forecasts saved by an earlier run instead of fitting new ones")
     ap.add_argument("--master", default="local[*]")
     args = ap.parse_args(argv)
     spark = build_session(args.master)
     result = full_run(spark, read_feed_csv(spark, args.csv) if args.csv else read_table(spark, args.data, "pos_feed"),
-                      read_table(spark, args.data, "region_master"), args.out)
+                      read_table(spark, args.data, "region_master"), args.out, refit=not args.keep_forecasts)
     result.checks.orderBy("check", "table_name").show(100, truncate=False)
     return 0 if result.ok else 1
 

@@ -45,6 +45,23 @@ def test_audit_and_quarantine_account_for_every_line(spark):
     assert q.count() + kept == raw.count()
 
 
+def test_lines_without_id_are_one_transaction(spark):
+    # Made-up lines that lack an id: the first is kept, the others repeat it.
+    raw = feed(spark, [(None, "2023-01-01", "C1", "Male", "30", "Toys", "1", "5", "5", "Highmoor")] * 3 + DIRTY)
+    quarantined = cleaning.quarantine_rows(raw)
+    assert [r.reason for r in quarantined.where("transaction_id is null").collect()] == ["duplicate"] * 2
+    assert quarantined.count() + cleaning.clean_feed(raw).count() == raw.count()
+
+
+def test_judged_transactions_give_rows_and_audit(spark):
+    raw = feed(spark, DIRTY + [DIRTY[0], (None, "never", *DIRTY[0][2:]), (8, "never", *DIRTY[0][2:])])
+    judged = cleaning.judged_transactions(raw)
+    kept = judged.where("step = 'kept'").drop("step", "lines", "dated_lines")
+    assert sorted(map(str, kept.collect())) == sorted(map(str, cleaning.clean_rows(raw).collect()))
+    assert cleaning.audit_of(judged).collect() == cleaning.clean_audit(raw).collect()
+    assert cleaning.audit_of(judged.limit(0)).first().rows_in == 0
+
+
 def test_first_seen_customer_and_product_numbering(spark):
     rows = features.enrich(cleaning.clean_rows(feed(spark, DIRTY)))
     c1 = dimensions.customer_dimension(rows).filter(F.col("customer_id") == "C1").first()
