@@ -15,7 +15,7 @@ from salesmart.llm.storage import stored
 from salesmart.llm.text import BLANK, PHRASE_END, by_bytes, mix, words_of
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_PENDING = 6_000_000  # fingerprints that a task counts at once
+_PENDING = 3_000_000  # fingerprints that a task counts at once
 
 
 class Summary:
@@ -142,7 +142,7 @@ def _frequent(texts: DataFrame, threshold: int, longest: int, capacity: int, sie
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, held = [], 0
-        for part in (p for batch in batches for p in by_bytes(batch)):
+        for part in (p for batch in batches for p in by_bytes(batch, 2 << 20)):
             pending.append(Phrases(part, longest).prints)
             held += len(pending[-1])
             if held > _PENDING:
@@ -159,7 +159,7 @@ def _frequent(texts: DataFrame, threshold: int, longest: int, capacity: int, sie
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int64()), pa.array([sieve.stretch_of(summary.frequent())], pa.binary())], ["part", "bits"])
 
     found = texts.mapInArrow(count, "part long, prints binary, counts binary").groupBy("part").applyInArrow(merge, "part long, bits binary")
-    for r in found.toLocalIterator():
+    for r in found.collect():  # as large as the sieve
         at = r.part * sieve.stretch // 8
         sieve.bits[at: at + sieve.stretch // 8] = np.frombuffer(r.bits, np.uint8)
     return sieve
@@ -179,7 +179,7 @@ def count_phrases(docs: DataFrame, threshold: int, longest: int, capacity: int =
     sieve = _frequent(texts.select("text", "lang_print"), threshold, longest, capacity, sieve_bytes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for batch in batches for p in by_bytes(batch, 8 << 20)):
+        for part in (p for batch in batches for p in by_bytes(batch, 2 << 20)):
             phrases = Phrases(part, longest)
             hit = np.flatnonzero(sieve.holds(phrases.prints))
             _, first, counts = np.unique(phrases.prints[hit], return_index=True, return_counts=True)
