@@ -99,12 +99,16 @@ def recompute_total(df: DataFrame) -> DataFrame:
     return df.withColumn("total_amount", exact.try_cast("decimal(18,2)"))
 
 
+def kept_lines(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """The line kept of each transaction after steps 1 to 3, with its supplied total."""
+    parsed = trim_text(extract_feed(raw, params))
+    return first_copies(parsed.filter(F.col("date").isNotNull())).filter(is_positive())
+
+
 def clean_rows(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """The clean rows with their lineage (``batch_id``, ``line_no``, ``loaded_at`` of
     the kept line), which the dimensions and audits need for file order."""
-    parsed = trim_text(extract_feed(raw, params))
-    valid = parsed.filter(F.col("date").isNotNull())
-    kept = first_copies(valid).filter(is_positive())
+    kept = kept_lines(raw, params)
     return standardize_text(recompute_total(kept)).select(*CLEAN_COLUMNS, *LINEAGE_COLUMNS, *further_columns(raw))
 
 

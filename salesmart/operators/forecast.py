@@ -158,24 +158,34 @@ def forecast_by_model(forecasts: DataFrame, models: tuple[str, ...] = (),
     return out.select("year_month", "model", "predicted_revenue", "lower_ci", "upper_ci")
 
 
-def forecast_backtest(series: DataFrame, keys: tuple[str, ...], min_history: int = 12, params: Params = DEFAULT) -> DataFrame:
-    """How far each model was off when past months are forecast from earlier ones only.
-
-    Every beginning of a series with at least ``min_history`` months is forecast as a series
-    of its own. ``best`` marks the model with the smallest mean percentage error."""
-    keys = list(keys)
+def _past_forecasts(series: DataFrame, keys: list[str], min_history: int, params: Params) -> DataFrame:
+    """What each model would have said: ``*keys``, the forecast columns, ``actual`` revenue and
+    ``months_ahead``. Every beginning of a series with at least ``min_history`` months is forecast
+    as a series of its own; months without sales have nothing to compare."""
     by_date = W.partitionBy(*keys).orderBy("date")
     months = series.withColumns({"_at": F.row_number().over(by_date), "_n": F.count(F.lit(1)).over(W.partitionBy(*keys))})
     first = F.greatest(F.col("_at"), F.lit(min_history))
     begun = months.filter(first < F.col("_n")).select(
         *keys, "date", "total_revenue", F.explode(F.sequence(first.cast("long"), F.col("_n") - 1)).alias("_cut"))
-    made = forecast_all_models(begun, (*keys, "_cut"), params).alias("f")
+    made = numbered_months(forecast_all_models(begun, (*keys, "_cut"), params), (*keys, "_cut")).alias("f")
     same = F.col("f.date") == F.col("s.date")
     for k in keys:
         same &= F.col(f"f.{k}").eqNullSafe(F.col(f"s.{k}"))
-    actual = F.col("s.total_revenue")
-    error = F.col("predicted_revenue") - actual
-    errors = made.join(series.alias("s"), same).groupBy(*[F.col(f"f.{k}").alias(k) for k in keys], "model").agg(
+    return made.join(series.alias("s"), same).select("f.*", F.col("s.total_revenue").alias("actual"))
+
+
+def numbered_months(forecasts: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Forecasts with ``months_ahead``, the step of each month of a series and model from 1."""
+    return forecasts.withColumn("months_ahead", F.row_number().over(W.partitionBy(*keys, "model").orderBy("date")))
+
+
+def forecast_backtest(series: DataFrame, keys: tuple[str, ...], min_history: int = 12, params: Params = DEFAULT) -> DataFrame:
+    """How far each model was off when past months are forecast from earlier ones only.
+
+    ``best`` marks the model with the smallest mean percentage error."""
+    keys = list(keys)
+    error, actual = F.col("predicted_revenue") - F.col("actual"), F.col("actual")
+    errors = _past_forecasts(series, keys, min_history, params).groupBy(*keys, "model").agg(
         F.count(F.lit(1)).alias("forecasts"), F.avg(F.abs(error)).alias("mae"),
         (F.avg(F.abs(error) / actual) * 100).alias("mape_pct"), F.avg(error).alias("bias"))
     one = W.partitionBy(*keys)
@@ -183,3 +193,27 @@ def forecast_backtest(series: DataFrame, keys: tuple[str, ...], min_history: int
     close = F.col("mape_pct") <= F.min("mape_pct").over(one) + 1e-6
     return (errors.withColumn("_order", F.when(close, order))
             .select(*errors.columns, F.coalesce(F.col("_order") == F.min("_order").over(one), F.lit(False)).alias("best")))
+
+
+def forecast_bands(series: DataFrame, keys: tuple[str, ...], low: float = 0.1, high: float = 0.9, min_history: int = 12,
+                   params: Params = DEFAULT) -> DataFrame:
+    """The ensemble forecast of each series with a band measured from its own past errors.
+
+    ``lower`` and ``upper`` add the ``low`` and ``high`` percentile of the errors (actual less
+    predicted) made that many months ahead, and ``fixed_band_held_pct`` is how often the fixed band
+    held then. A series too short for a past forecast has no such band; the fixed one stays with
+    :func:`forecast_ensemble`."""
+    keys, ensemble = list(keys), F.col("model") == params.model_names()[3]
+    error = F.col("actual") - F.col("predicted_revenue")
+    past = _past_forecasts(series, keys, min_history, params).filter(ensemble).groupBy(*keys, "months_ahead").agg(
+        F.count(F.lit(1)).alias("past_forecasts"), F.percentile(error, F.array(F.lit(low), F.lit(high))).alias("errors"),
+        (F.avg(F.col("actual").between(F.col("lower_ci"), F.col("upper_ci")).cast("int")) * 100).alias("fixed_band_held_pct")).alias("p")
+    made = numbered_months(forecast_all_models(series, tuple(keys), params).filter(ensemble), tuple(keys)).alias("f")
+    same = F.col("f.months_ahead") == F.col("p.months_ahead")
+    for k in keys:
+        same &= F.col(f"f.{k}").eqNullSafe(F.col(f"p.{k}"))
+    return made.join(past, same, "left").select(
+        *[f"f.{k}" for k in keys], "year_month", "f.months_ahead", "predicted_revenue",
+        (F.col("predicted_revenue") + F.get("errors", F.lit(0))).alias("lower"),
+        (F.col("predicted_revenue") + F.get("errors", F.lit(1))).alias("upper"),
+        F.coalesce("past_forecasts", F.lit(0)).alias("past_forecasts"), "fixed_band_held_pct")

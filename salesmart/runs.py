@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesmart.config import DEFAULT
 from salesmart.operators import (
-    audit, cleaning, customers, dashboard, dimensions, features, forecast, kpis, quality, report, stats,
+    audit, cleaning, customers, dashboard, dimensions, discounts, features, forecast, kpis, periods, quality, report, stats,
 )
 from salesmart.plans import etl, extracts, forecasting, incremental
 from salesmart.plans import full_run as full
@@ -253,6 +253,17 @@ def customer_history(spark: SparkSession, d: str) -> DataFrame:
     return customers.customer_history(features.enrich(cleaning.clean_rows(_feed(spark, d), P), P))
 
 
+def till_discounts(spark: SparkSession, d: str) -> DataFrame:
+    return discounts.till_discounts(_feed(spark, d), P)
+
+
+def period_kpis(spark: SparkSession, d: str) -> DataFrame:
+    """Store the monthly summaries, then answer every period from them alone."""
+    wh = _wh(spark, d)
+    summaries = _written(spark, periods.monthly_summaries(wh.fact_sales, wh.dim_region), "monthly_summaries")
+    return periods.period_kpis(summaries, periods.all_periods(summaries))
+
+
 # Forecasts
 
 def _company_and_regions(spark: SparkSession, d: str) -> DataFrame:
@@ -267,6 +278,10 @@ def forecast_backtest(spark: SparkSession, d: str) -> DataFrame:
     return forecast.forecast_backtest(_company_and_regions(spark, d), ("region_name",), params=P)
 
 
+def forecast_bands(spark: SparkSession, d: str) -> DataFrame:
+    return forecast.forecast_bands(_company_and_regions(spark, d), ("region_name",), params=P)
+
+
 def seasonal_decomposition(spark: SparkSession, d: str) -> DataFrame:
     return stats.seasonal_decomposition(_company_and_regions(spark, d), "region_name")
 

@@ -2,13 +2,14 @@ import datetime as dt
 import math
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from salesmart.config import Params
 from salesmart.operators import forecast, quality, stats
 
-# Published monthly revenue of the reference's sample year and the month after it.
+# Monthly revenue of a sample year and the month after it.
 MONTHLY = [("2023-01", 35450), ("2023-02", 44060), ("2023-03", 28990), ("2023-04", 33870),
            ("2023-05", 53150), ("2023-06", 36715), ("2023-07", 35465), ("2023-08", 36960),
            ("2023-09", 23620), ("2023-10", 46580), ("2023-11", 34920), ("2023-12", 44690),
@@ -177,3 +178,34 @@ def test_seasonal_classes_are_inclusive(spark):
                                      "date_key date, year int, month int, month_name string")
     got = [r.classification for r in stats.seasonal_index(fact, dim_date).orderBy("month").collect()]
     assert got == ["Peak", "Trough", "Normal"]
+
+
+def _ensemble(values: list[float], steps: int = 6) -> list[float]:
+    """The mean of the three forecasts of consecutive months, worked out one by one."""
+    n, path, out = len(values), list(values), []
+    slope, intercept = np.polyfit(range(n), values, 1)
+    for h in range(steps):
+        path.append(sum(path[-3:]) / len(path[-3:]))
+        same = [v for i, v in enumerate(values) if (n + h - i) % 12 == 0]
+        out.append((path[-1] + intercept + slope * (n + h) + (same[-1] if same else sum(values) / n)) / 3)
+    return out
+
+
+def test_bands_come_from_past_errors(spark):
+    rng = np.random.default_rng(3)
+    months = [dt.date(2021 + i // 12, i % 12 + 1, 1) for i in range(30)]
+    series = {"a": [float(v) for v in 100 + rng.normal(size=30) * 15], None: [float(v) for v in 50 + rng.normal(size=30) * 2],
+              "short": [10.0, 20.0]}
+    rows = [(k, d, f"{d:%Y-%m}", v) for k, values in series.items() for d, v in zip(months, values)]
+    got = forecast.forecast_bands(spark.createDataFrame(rows, "k string, date date, year_month string, total_revenue double"), ("k",)).collect()
+    assert len(got) == 18
+    for r in got:
+        values, h = series[r.k], r.months_ahead
+        past = [(values[cut + h - 1], _ensemble(values[:cut])[h - 1]) for cut in range(12, len(values)) if cut + h <= len(values)]
+        assert abs(r.predicted_revenue - _ensemble(values)[h - 1]) < 1e-6 and r.past_forecasts == len(past)
+        if not past:
+            assert r.lower is r.upper is r.fixed_band_held_pct is None
+            continue
+        low, high = np.percentile([a - p for a, p in past], [10, 90])
+        assert abs(r.lower - r.predicted_revenue - low) < 1e-6 and abs(r.upper - r.predicted_revenue - high) < 1e-6
+        assert abs(r.fixed_band_held_pct - 100 * np.mean([0.9 * p <= a <= 1.1 * p for a, p in past])) < 1e-6
