@@ -102,3 +102,20 @@ def test_quality_from_preferences(spark):
     assert {r.quality_score for r in score_quality(docs, nothing).collect()} <= {0.0, 1.0}
     features = text_features(docs.toArrow()["text"])
     assert (fit_preferences(features, np.ones(len(features), bool)).score(features) > 0.99).all()
+
+
+def test_identifiers_in_the_company_of_personal_data_go_too(spark):
+    # Made-up keys and numbers: sixteen digits that fail the check digit stand with addresses, order numbers do not.
+    rows = [(i, f"note {i} {4000000000000000 + i * 977} ende" + (f" from u{i}@home.example" if i % 2 else "")) for i in range(40)]
+    rows += [(100 + i, f"order 1234567{i:03} of things number {i}") for i in range(300)]
+    found = {r.doc_id: r for r in find_personal_data(table(spark, rows)).select("doc_id", "text", written(F.col("spans")).alias("spans")).collect()}
+    assert all("term:" in found[i].spans or "card:" in found[i].spans for i in range(40))
+    assert found[2].text == "note 2  ende" and found[3].text == "note 3  ende from [email]"
+    assert all(found[100 + i].spans == "" and found[100 + i].text == rows[40 + i][1] for i in range(300))
+
+
+def test_many_addresses_take_linear_time(spark):
+    rows = [(1, " ".join(f"u{i}@home.example" for i in range(40_000))), (2, "10.0.0.1 " * 1000)]
+    found = {r.doc_id: r for r in find_personal_data(table(spark, rows)).collect()}
+    assert len(found[1].spans) == 40_000 and found[1].text == " ".join(["[email]"] * 40_000)
+    assert found[2].text == "[ip] " * 1000 and found[1].spans[-1].end == len(rows[0][1])
