@@ -60,7 +60,9 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = None, entropy: floa
     source misses its weight by less than a block. Only block totals are shuffled, not texts.
 
     Null texts are one end mark, documents of a null source form a source of their own,
-    repeated rows are kept as they are, and an empty table stays empty."""
+    repeated rows are kept as they are, and an empty table stays empty. Earlier columns
+    ``mix_epoch`` and ``mix_order`` are replaced; others may have any name."""
+    docs = docs.drop("mix_epoch", "mix_order")
     tokens = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)) + F.lit(1)
     block = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS)).cast("int")
     blocks = stored(docs.groupBy(F.col("source").alias("mix_source"), block.alias("mix_block"))
@@ -89,6 +91,7 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = None, entropy: floa
     epoch = F.explode(F.filter(F.sequence(F.lit(0), F.col("whole")), lambda e: e < copies))
     within = F.pmod(F.xxhash64("doc_id", "mix_epoch"), F.lit(1 << 20)) / (1 << 20)
     place = (F.col("mix_epoch") + (_turn(block, F.col("mix_epoch")) + within) / BLOCKS) / F.col("reads")
-    return (docs.join(plan, docs["source"].eqNullSafe(plan["mix_source"]))
-            .select(*(docs[c] for c in docs.columns), "reads", epoch.alias("mix_epoch"))
-            .select(*docs.columns, "mix_epoch", F.least(place, F.lit(1.0)).alias("mix_order")))
+    rows = docs.select("doc_id", "source", F.struct("*").alias("mix_row"))  # keeps other columns out of the way
+    return (rows.join(plan, rows["source"].eqNullSafe(plan["mix_source"]))
+            .select("mix_row", "doc_id", "reads", epoch.alias("mix_epoch"))
+            .select("mix_row.*", "mix_epoch", F.least(place, F.lit(1.0)).alias("mix_order")))

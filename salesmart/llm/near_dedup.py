@@ -19,7 +19,7 @@ from salesmart.llm.text import by_bytes, mix, window_prints, words_of
 #: A register is the smallest exponential value of a set, on a logarithmic scale of this base
 #: and cut off at both ends.
 BASE, RATE, TOP = 1.001, 20.0, 65535
-TILE_SHINGLES = 300_000  # of the documents in one tile
+TILE_SHINGLES, TILE_ROWS = 300_000, 2_000  # most in one tile, give or take its share of a pool
 ROW_BITS = 12  # so many bits of a 64-bit key number the text, the others its shingles
 
 
@@ -135,8 +135,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, length: int = 5, bands:
     group = connected_components(links)
     pools = banded.join(hubs.select("band", F.col("id").alias("hub")), "band").select("hub", "id", "size").distinct() \
         .join(group, "id", "left").withColumn("group", F.coalesce("component", "id"))
-    mixed = pools.groupBy("hub").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.sum("size").alias("shingles")) \
-        .where("low < high").select("hub", F.ceil(F.col("shingles") / TILE_SHINGLES).alias("tiles"))
+    mixed = pools.groupBy("hub").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.sum("size").alias("shingles"), F.count("*").alias("members")) \
+        .where("low < high").select("hub", F.ceil(F.greatest(F.col("shingles") / TILE_SHINGLES, F.col("members") / TILE_ROWS)).alias("tiles"))
     more = _compare_pools(pools.join(mixed, "hub"), sets, percent)
 
     group = connected_components(links.unionByName(more))

@@ -86,3 +86,14 @@ def test_near_duplicate_vectors(spark):
         got = {r.vec_id: (r.n_links, r.component_id) for r in similar_vectors(vectors, 0.93, tile_rows).collect()}
         assert got == {i: (int(links[p].sum()), group[i]) for i, p in place.items()} | {r[0]: (0, r[0]) for r in bad}
     assert similar_vectors(vectors.limit(0), 0.93).count() == 0
+
+
+def test_many_short_texts_of_one_template(spark, monkeypatch):
+    # Made-up notices that share most of their words; with small tiles their pool is cut into many.
+    from salesmart.llm import near_dedup
+    words = "this notice tells all readers that the page they look for has been moved to another place in".split()
+    rows = [(i, " ".join([*words, *(f"w{i}x{k}" for k in range(i % 3 + 1))])) for i in range(600)]
+    expected = {r.doc_id: r.component_id for r in near_duplicates(table(spark, rows), percent=80).collect()}
+    monkeypatch.setattr(near_dedup, "TILE_ROWS", 40)
+    assert {r.doc_id: r.component_id for r in near_duplicates(table(spark, rows), percent=80).collect()} == expected
+    assert len(set(expected.values())) < 600

@@ -103,3 +103,14 @@ def test_tokenizer_gives_the_same_ids_whatever_it_remembers():
             ids, ends = tokenizer.encode(texts, 2)
             expected = [plain.encode(t, add_special_tokens=False).ids + [2] for t in texts]
             assert ids.tolist() == sum(expected, []) and np.diff(ends, prepend=0).tolist() == [len(e) for e in expected]
+
+
+def test_pipeline_takes_columns_of_any_name(spark):
+    import corpus_pipeline
+    data = f"{os.environ['TEST_DATA_DIR']}/odd"
+    names = ("reads", "whole", "n_hit", "quality_score", "mix_source", "row", "tokens", "items")
+    docs = spark.read.parquet(f"{data}/documents.parquet").withColumns({n: F.lit(i) for i, n in enumerate(names)})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, data)
+        assert kept.columns == docs.columns and set(kept.select(*names).distinct().collect()) == {tuple(range(len(names)))}, name
+    assert corpus_pipeline.write_tokens(spark, docs, data).count() == docs.count()
