@@ -13,11 +13,16 @@ from salesmart.llm.runs import tokenizer_definition
 from salesmart.llm.storage import stored
 
 
+def _rows(docs: DataFrame) -> DataFrame:
+    """``text`` and each whole ``row``, so that no column gets in the way of a stage's own."""
+    return docs.select("text", F.struct("*").alias("row"))
+
+
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that a model of the labelled ones does not reject."""
     model = quality.train_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    scored = quality.score_quality(docs, model, keep=tuple(docs.columns))
-    return scored.where(F.col("quality_score") >= model.threshold).select(docs.columns)
+    scored = quality.score_quality(_rows(docs), model, keep=("row",))
+    return scored.where(F.col("quality_score") >= model.threshold).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,8 +36,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that hold no passage of a benchmark item."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    found = decontamination.benchmark_matches(docs, benchmark, keep=tuple(docs.columns))
-    return found.where("n_hit = 0").select(docs.columns)
+    found = decontamination.benchmark_matches(_rows(docs), benchmark, keep=("row",))
+    return found.where("n_hit = 0").select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
