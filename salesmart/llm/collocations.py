@@ -15,7 +15,7 @@ from salesmart.llm.storage import stored
 from salesmart.llm.text import BLANK, PHRASE_END, by_bytes, mix, words_of
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_PENDING = 3_000_000  # fingerprints that a task counts at once
+_PENDING = 1_000_000  # fingerprints that a task counts at once
 
 
 class Summary:
@@ -98,14 +98,14 @@ class Phrases:
         np.cumsum(PHRASE_END[words.data], out=ends[1:])
         joined = (self.rows[1:] == self.rows[:-1]) & (ends[words.starts[1:]] == ends[words.ends[:-1]])
         prints = mix(words.prints ^ batch["lang_print"].to_numpy().view(np.uint64)[self.rows])
-        found, starts, whole = [prints], [np.arange(len(prints))], np.ones(len(prints), bool)
+        found, starts, whole = [prints], [np.arange(len(prints), dtype=np.int32)], np.ones(len(prints), bool)
         for more in range(1, longest):
             whole = whole[:-1] & joined[more - 1:]
             prints = mix(prints[:-1] * _STEP + words.prints[more:])
-            starts.append(np.flatnonzero(whole))
+            starts.append(np.flatnonzero(whole).astype(np.int32))
             found.append(prints[whole])
         self.prints, self.starts = np.concatenate(found), np.concatenate(starts)
-        self.lengths = np.repeat(np.arange(1, longest + 1), [len(s) for s in starts])
+        self.lengths = np.repeat(np.arange(1, longest + 1, dtype=np.int32), [len(s) for s in starts])
 
     def written(self, which: np.ndarray) -> pa.Array:
         """The chosen phrases, their words joined by one space."""
@@ -142,7 +142,7 @@ def _frequent(texts: DataFrame, threshold: int, longest: int, capacity: int, sie
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, held = [], 0
-        for part in (p for batch in batches for p in by_bytes(batch, 2 << 20)):
+        for part in (p for batch in batches for p in by_bytes(batch, 1 << 20)):
             pending.append(Phrases(part, longest).prints)
             held += len(pending[-1])
             if held > _PENDING:
@@ -179,7 +179,7 @@ def count_phrases(docs: DataFrame, threshold: int, longest: int, capacity: int =
     sieve = _frequent(texts.select("text", "lang_print"), threshold, longest, capacity, sieve_bytes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for batch in batches for p in by_bytes(batch, 2 << 20)):
+        for part in (p for batch in batches for p in by_bytes(batch, 1 << 20)):
             phrases = Phrases(part, longest)
             hit = np.flatnonzero(sieve.holds(phrases.prints))
             _, first, counts = np.unique(phrases.prints[hit], return_index=True, return_counts=True)
