@@ -1,266 +1,203 @@
 """Score texts with a probabilistic suffix tree over words, learned from the corpus.
 
-The tree predicts the next word from the longest run of words before it that it has kept.
-Its alphabet is the frequent words; the others are known to it by their last two letters, and
-within such a class each has its share. All words never learned share what a class keeps
-for the unseen."""
+The tree predicts the next word from the longest run of words before it that it has kept. It is
+never in one place: blocks of documents send the runs of words they hold to be counted and get
+the counts of all learned texts back. A context's divergence from the next shorter one is a sum
+over its occurrences, so blocks send their parts of it in the same way and learn which contexts
+stay. More text therefore gives more contexts, and no task holds more than a block or a slice."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.storage import stored, with_blocks
-from salesmart.llm.text import Words, by_bytes, words_of
-
-DEPTH = 2  # words of the longest context; with the next one they fill 60 bits
-BITS = 20  # of a symbol
-CLASSES = 256
-EDGE = 0  # stands before the first word and, as the end, after the last
-
-
-def _classes(words: Words) -> np.ndarray:
-    last = words.data[words.ends - 1].astype(np.int64)
-    return (last * 31 + words.data[np.maximum(words.ends - 2, words.starts)] * 7) % CLASSES
-
-
-class Alphabet:
-    """Symbols: the edge, the classes of rarer words, then the frequent words."""
-
-    def __init__(self, frequent: pa.Array, seen: np.ndarray, once: np.ndarray):
-        self.prints = np.unique(words_of(frequent).prints)
-        self.seen, self.once = seen, np.maximum(once, 1)
-
-    def __len__(self) -> int:
-        return 1 + CLASSES + len(self.prints)
-
-    def symbols(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's symbol, and whether it is a frequent word."""
-        at, frequent = _find(self.prints, words.prints)
-        return np.where(frequent, 1 + CLASSES + at, 1 + _classes(words)).astype(np.uint64), frequent
-
-    def within(self, symbols: np.ndarray, frequent: np.ndarray, count: np.ndarray) -> np.ndarray:
-        """The log10 probability of each word, given its symbol."""
-        group = np.where(frequent, 0, symbols.astype(np.int64) - 1)
-        share = np.where(count > 0, count, self.once[group]) / (self.seen[group] + self.once[group])
-        return np.where(frequent, 0.0, np.log10(share))
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each wanted key is in ascending ``keys``, and whether it is there."""
-    if not len(keys):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
-
-
-def _steps(symbols: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every symbol to predict, an end after each text included; the symbols before it, packed
-    into one number; and how many of them there are, the edge before the text included."""
-    ends = np.cumsum(counts + 1)
-    following = np.full(int(ends[-1]) if len(ends) else 0, EDGE, np.uint64)
-    inside = np.ones(len(following), bool)
-    inside[ends - 1] = False
-    following[inside] = symbols
-    behind = np.arange(len(following)) - np.repeat(ends - counts - 1, counts + 1) + 1
-    before = np.zeros(len(following), np.uint64)
-    for k in range(1, DEPTH + 1):
-        back = np.zeros(len(following), np.uint64)
-        back[k:] = following[:-k]
-        before |= np.where(behind > k, back, np.uint64(EDGE)) << np.uint64(BITS * (k - 1))
-    return following, before, behind
-
-
-def _context(before: np.ndarray, depth: int) -> np.ndarray:
-    return before & np.uint64((1 << (BITS * depth)) - 1)
-
-
-class SuffixTree:
-    """By depth: contexts with their counts, and the counts of frequent next symbols."""
-
-    def __init__(self, alphabet: int) -> None:
-        self.alphabet = alphabet
-        self.contexts: list[np.ndarray] = []
-        self.totals: list[np.ndarray] = []
-        self.nexts: list[np.ndarray] = []
-        self.counts: list[np.ndarray] = []
-        self.rest: list[np.ndarray] = []
-
-    def add_depth(self, contexts: np.ndarray, totals: np.ndarray, nexts: np.ndarray, counts: np.ndarray) -> None:
-        """Add the contexts of the next depth, and keys of a context with its next symbol."""
-        a, b = np.argsort(contexts), np.argsort(nexts)
-        for level, part in ((self.contexts, contexts[a]), (self.totals, totals[a].astype(float)), (self.nexts, nexts[b]), (self.counts, counts[b].astype(float))):
-            level.append(part)
-        self._weigh(len(self.contexts) - 1)
-
-    def _weigh(self, k: int) -> None:
-        at, _ = _find(self.contexts[k], self.nexts[k] >> np.uint64(BITS))
-        self.rest.append(self.totals[k] - np.bincount(at, self.counts[k], minlength=len(self.contexts[k])))
-
-    def chance(self, following: np.ndarray, before: np.ndarray, behind: np.ndarray, weight: float = 5.0, depth: int = DEPTH) -> np.ndarray:
-        """The probability of each next symbol. A context adds to its own counts what the shorter
-        one expects, with the weight of its rare next symbols and ``weight`` more; so the
-        longest context kept has the last say."""
-        chance = np.full(len(following), 1 / self.alphabet)
-        live = np.arange(len(following))
-        for k in range(min(depth + 1, len(self.contexts))):
-            live = live[behind[live] >= k]
-            context = _context(before[live], k)
-            at, known = _find(self.contexts[k], context)
-            live, context, at = live[known], context[known], at[known]
-            spot, seen = _find(self.nexts[k], (context << np.uint64(BITS)) | following[live])
-            count = np.where(seen, self.counts[k][spot], 0) if len(self.counts[k]) else 0
-            chance[live] = (count + (self.rest[k][at] + weight) * chance[live]) / (self.totals[k][at] + weight)
-        return chance
-
-    def prune(self, least_gain: float) -> None:
-        """Drop contexts after which words follow much as after the shorter one: the divergence of
-        the two distributions times the count, in nats, is what a context gains over the corpus.
-        One stays if a longer one built on it does."""
-        needed = np.zeros(0, np.uint64)
-        for k in range(len(self.contexts) - 1, 0, -1):
-            context = self.nexts[k] >> np.uint64(BITS)
-            at, _ = _find(self.contexts[k], context)
-            symbol = self.nexts[k] & np.uint64((1 << BITS) - 1)
-            expected = self.chance(symbol, context, np.full(len(context), k), depth=k - 1)
-            gain = np.bincount(at, self.counts[k] * np.log(self.counts[k] / self.totals[k][at] / expected), minlength=len(self.contexts[k]))
-            use = (gain >= least_gain) | np.isin(self.contexts[k], needed)
-            self.contexts[k], self.totals[k], self.rest[k] = self.contexts[k][use], self.totals[k][use], self.rest[k][use]
-            self.nexts[k], self.counts[k] = self.nexts[k][use[at]], self.counts[k][use[at]]
-            needed = np.unique(_context(self.contexts[k], k - 1))
-
-
-def _count_steps(texts: DataFrame, alphabet: Broadcast, depths: tuple[int, ...], contexts: np.ndarray | None) -> DataFrame:
-    """How often each context of ``depths``, or each of ``contexts``, is followed by each symbol."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, list] = {k: [] for k in depths}
-
-        def merged(k: int) -> tuple[np.ndarray, np.ndarray]:
-            keys, back = np.unique(np.concatenate([x for x, _ in found[k]]), return_inverse=True)
-            return keys, np.bincount(back, np.concatenate([n for _, n in found[k]])).astype(np.int64)
-
-        for part in (p for b in batches for p in by_bytes(b)):
-            words = words_of(part["text"], lower=True)
-            following, before, behind = _steps(alphabet.value.symbols(words)[0], words.counts)
-            for k in depths:
-                use = behind >= k
-                if contexts is not None:
-                    use &= _find(contexts, _context(before, k))[1]
-                found[k].append(np.unique((_context(before[use], k) << np.uint64(BITS)) | following[use], return_counts=True))
-                if len(found[k]) > 15:
-                    found[k] = [merged(k)]
-        for k in depths:
-            keys, counts = merged(k) if found[k] else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-            for i in range(0, len(keys), 100_000):
-                part = keys[i: i + 100_000].view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), k), pa.int32()), pa.array(part), pa.array(counts[i: i + 100_000])],
-                                                 ["depth", "next", "count"])
-
-    return texts.select("text").mapInArrow(count, "depth int, next long, count long") \
-        .groupBy("depth", "next").agg(F.sum("count").alias("count"))
-
-
-def learn_tree(texts: DataFrame, alphabet: Broadcast, tokens: int, least_share: float = 1e-6, least_gain: float = 20.0) -> SuffixTree:
-    """Learn from all of ``texts(text)``. Contexts, and next symbols within them, count on their
-    own from ``least_share`` of all tokens: no depth has more than ``1 / least_share`` of
-    either, however large the corpus, so the tree fits on every machine."""
-    tree, least = SuffixTree(len(alphabet.value)), max(2.0, least_share * tokens)
-    for depths in ((0, 1), (2,)):
-        # Frequent pairs, counted in the first round, are the contexts of two words.
-        pairs = tree.nexts[1][tree.counts[1] >= 10 * least] if tree.contexts else None
-        steps = stored(_count_steps(texts, alphabet, depths, pairs), "steps")
-        context = F.shiftrightunsigned("next", BITS).alias("context")
-        contexts = steps.groupBy("depth", context).agg(F.sum("count").alias("total")).where(F.col("total") >= 10 * least).toArrow()
-        nexts = steps.where(F.col("count") >= least).toArrow()
-        for k in depths:
-            c, n = (t.filter(pc.equal(t["depth"], k)) for t in (contexts, nexts))
-            keys, counts = n["next"].to_numpy().view(np.uint64), n["count"].to_numpy()
-            names = np.sort(c["context"].to_numpy().view(np.uint64))
-            kept = _find(names, keys >> np.uint64(BITS))[1]
-            tree.add_depth(c["context"].to_numpy().view(np.uint64), c["total"].to_numpy(), keys[kept], counts[kept])
-    tree.prune(least_gain)
-    return tree
-
-
-def _alphabet(vocabulary: DataFrame, tokens: int, least_share: float = 1e-4) -> Alphabet:
-    """Words with ``least_share`` of all tokens count as frequent: 1 / least_share at most."""
-    least = max(2.0, least_share * tokens)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, once = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
-        for batch in batches:
-            group, count = _classes(words_of(batch["word"])), batch["count"].to_numpy()
-            seen += np.bincount(group, count, CLASSES).astype(np.int64)
-            once += np.bincount(group[count == 1], minlength=CLASSES)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES), pa.int32()), pa.array(seen), pa.array(once)], ["group", "seen", "once"])
-
-    frequent = vocabulary.where(F.col("count") >= least).select("word").toArrow()["word"]
-    rows = vocabulary.where(F.col("count") < least).mapInArrow(add_up, "group int, seen long, once long") \
-        .groupBy("group").agg(F.sum("seen"), F.sum("once")).collect()
-    seen, once = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
-    for group, a, b in rows:
-        seen[group], once[group] = a, b
-    return Alphabet(frequent, seen, once)
-
-
-def score_texts(docs: DataFrame, block_bytes: int = 8 << 20) -> DataFrame:
+from salesmart.llm.text import Words, window_prints, words_of
+
+EDGE = np.uint64(1)  # stands before the first word and, as the end, after the last
+UNIT = 64  # parts of a nat in which divergence is added up; whole numbers add up alike in any order
+COUNTS = "slice int, block int, keys binary, counts binary"
+GAINS = "slice int, block int, keys binary, gains binary"
+REPLY = "slice int, block int, reply binary, tokens long, kinds long"
+
+
+def _pack(values: np.ndarray, kind: str) -> bytes:
+    """Numbers with their first bytes before all second ones and so on, which compresses well."""
+    return values.astype(kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T.tobytes()
+
+
+def _unpack(packed: bytes, kind: str) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def _pack_keys(keys: np.ndarray) -> bytes:
+    return _pack(np.diff(keys, prepend=np.uint64(0)), "<u8")
+
+
+def _unpack_keys(packed: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(packed, "<u8"), dtype=np.uint64)
+
+
+class _Runs:
+    """All runs of one to ``longest`` words in some texts, each text with an edge on both sides.
+
+    ``keys[k]`` are the fingerprints of the runs of ``k + 1`` words, ascending, and ``at[k]`` says
+    for each word which of them ends there. Single words have full fingerprints; longer runs
+    make do with 48 bits, of which few are equal by chance and none of those matters much."""
+
+    def __init__(self, texts: pa.ChunkedArray, longest: int):
+        words = words_of(texts, lower=True)
+        self.counts = words.counts + 2
+        first = np.concatenate([[0], np.cumsum(self.counts)])
+        prints, inner = np.full(first[-1], EDGE, np.uint64), np.ones(first[-1], bool)
+        inner[first[:-1]] = inner[first[1:] - 1] = False
+        prints[inner] = words.prints
+        self.place = np.arange(first[-1]) - np.repeat(first[:-1], self.counts)
+        self.keys: list[np.ndarray] = []
+        self.at: list[np.ndarray] = []
+        line = Words(words.data, words.starts, words.ends, first, prints)
+        for length in range(1, longest + 1):
+            found, start = window_prints(line, length)
+            if length > 1:
+                found &= np.uint64(0xFFFFFFFFFFFF0000)
+            keys, back = np.unique(found, return_inverse=True)
+            at = np.full(first[-1], -1, np.int32)
+            at[start + length - 1] = back
+            self.keys.append(keys)
+            self.at.append(at)
+
+
+def _places(keys: np.ndarray, slices: int) -> list[slice]:
+    """Where each of ``slices`` equal ranges of fingerprints lies in ascending ``keys``."""
+    cuts = np.array([(i << 64) // slices for i in range(1, slices)], np.uint64)
+    at = [0, *np.searchsorted(keys, cuts).tolist(), len(keys)]
+    return [slice(a, b) for a, b in zip(at, at[1:])]
+
+
+def _sums(table: pa.Table, column: str, kind: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A slice's numbers added up by key over all blocks: the sums, which of them each entry has,
+    and where each block's entries end."""
+    keys = [_unpack_keys(k.as_py()) for k in table["keys"]]
+    values = np.concatenate([_unpack(v.as_py(), kind) for v in table[column]])
+    names, back = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = np.bincount(back, values, len(names)).astype(np.int64)
+    return sums, back, np.cumsum([len(k) for k in keys])[:-1]
+
+
+def _replies(table: pa.Table, replies: list[np.ndarray], kind: str, tokens: int = 0, kinds: int = 0) -> pa.Table:
+    n = table.num_rows
+    return pa.table({"slice": table["slice"], "block": table["block"], "reply": pa.array([_pack(r, kind) for r in replies], pa.binary()),
+                     "tokens": pa.array(np.full(n, tokens)), "kinds": pa.array(np.full(n, kinds))})
+
+
+def _count(table: pa.Table) -> pa.Table:
+    """Tell each block how often the learned texts have its runs, and how many tokens and
+    different tokens this slice has."""
+    sums, back, ends = _sums(table, "counts", "<u4")
+    return _replies(table, np.split(sums[back], ends), "<i8", int(sums.sum()), int((sums > 0).sum()))
+
+
+class _Model:
+    """What a block was told about its runs, and the chances that follow from it."""
+
+    def __init__(self, runs: _Runs, replies: pa.Table, slices: int, weight: float):
+        self.runs, self.weight, self.slices = runs, weight, slices
+        numbers = replies["slice"].to_numpy()
+        self._reply = {int(numbers[i]): i for i in range(len(numbers))}
+        self._replies = replies
+        self.totals = [self.reply(k, "<i8") for k in range(len(runs.keys))]
+        single = numbers < slices
+        self.tokens, kinds = (int(replies[c].to_numpy()[single].sum()) for c in ("tokens", "kinds"))
+        self.size = self.tokens + kinds + 1
+
+    def reply(self, part: int, kind: str) -> np.ndarray:
+        """The answers to all keys of one part of the messages, in the order of the keys."""
+        own = [self._reply[i] for i in range(part * self.slices, (part + 1) * self.slices) if i in self._reply]
+        return np.concatenate([np.zeros(0, kind), *(_unpack(self._replies["reply"][i].as_py(), kind) for i in own)])
+
+    def known(self) -> np.ndarray:
+        return self.totals[0][self.runs.at[0]]
+
+    def lengthen(self, k: int, chance: np.ndarray, here: np.ndarray, left_out: int = 0) -> np.ndarray:
+        """The chance of each word ``here`` after the ``k`` words before it. Their own counts come
+        first; ``chance``, after fewer words, has the ``weight`` of so many more occurrences."""
+        seen = self.totals[k][self.runs.at[k][here]] - left_out
+        context = self.totals[k - 1][self.runs.at[k - 1][here - 1]] - left_out
+        return (np.minimum(seen, context) + self.weight * chance[here]) / (context + self.weight)
+
+
+def score_texts(docs: DataFrame, longest: int = 3, block_bytes: int = 8 << 20, weight: float = 5.0, least_gain: float = 2.0) -> DataFrame:
     """Score ``docs(doc_id, text, learn)``; rows with ``learn`` also teach the model.
 
     Words are what ASCII white space separates, with A-Z folded, and each text has one end.
     Returns per row ``learn``, ``n_tokens``, ``n_known`` (tokens that the learned texts have),
     ``train_tokens``, ``base_score`` (the log10 probability by single-token counts, one added to
-    each) and ``score`` (that of the suffix tree). Both treat words never learned alike: as one
-    unknown word, in the tree one for each class.
+    each) and ``score`` (that of the suffix tree, whose root is the same distribution).
 
-    Blocks of documents send their distinct words to be counted and get the counts back; the
-    vocabulary is never broadcast. Null texts are empty, ``learn`` null is false, repeated
-    rows count each time, and other columns are ignored."""
+    A context of up to ``longest`` words is kept if it predicts what follows it in the learned
+    texts better than the shorter one does, by ``least_gain`` nats in all, where each occurrence is
+    predicted from the others. That limit does not depend on the size of the corpus.
+
+    Null texts are empty, ``learn`` null is false, repeated rows count each time, and other
+    columns are ignored."""
     rows = docs.select("doc_id", "text", F.coalesce("learn", F.lit(False)).alias("learn"))
-    blocks = with_blocks(rows, block_bytes).groupBy("block")
-
-    def list_words(key: tuple, table: pa.Table) -> pa.Table:
-        words = words_of(table["text"], lower=True)
-        _, first, back = np.unique(words.prints, return_index=True, return_inverse=True)
-        learn = np.repeat(table["learn"].to_numpy(), words.counts)
-        data = words.data.tobytes()
-        names = [data[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
-        return pa.table({"block": pa.array(np.full(len(first), key[0].as_py()), pa.int32()), "word": pa.array(names, pa.binary()).cast(pa.string()),
-                         "count": pa.array(np.bincount(back[learn], minlength=len(first)), pa.int64())})
-
-    used = stored(blocks.applyInArrow(list_words, "block int, word string, count long"), "words")
-    vocabulary = stored(used.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
-    learned = vocabulary.where("count > 0")
-    total, kinds = learned.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    ends = rows.where("learn").count()
-    total, kinds = total + ends, kinds + (ends > 0)
-    context = docs.sparkSession.sparkContext
-    alphabet = context.broadcast(_alphabet(learned, total))
-    tree = context.broadcast(learn_tree(rows.where("learn"), alphabet, total))
-    unit = float(np.log10(total + kinds + 1))
-
-    def add_up(key: tuple, table: pa.Table, known: pa.Table) -> pa.Table:
-        words = words_of(table["text"], lower=True)
-        names = words_of(known["word"]).prints
-        order = np.argsort(names)
-        at = order[np.searchsorted(names[order], words.prints)] if len(names) else np.zeros(0, np.int64)
-        count = known["count"].to_numpy()[at]
-        doc = np.repeat(np.arange(table.num_rows), words.counts)
-        per_doc = lambda x, of=doc: np.bincount(of, x, minlength=table.num_rows)
-        symbols, frequent = alphabet.value.symbols(words)
-        chance = tree.value.chance(*_steps(symbols, words.counts))
-        score = per_doc(np.log10(chance), np.repeat(np.arange(table.num_rows), words.counts + 1)) \
-            + per_doc(alphabet.value.within(symbols, frequent, count))
+    total, = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(24, -(-total // block_bytes)))).cast("int")
+    blocks = rows.withColumn("block", block).groupBy("block")
+    slices = max(4, total // (12 << 20))  # two million words each, at about six bytes
+
+    def send(key: tuple, runs: _Runs, parts: list[tuple[int, np.ndarray, np.ndarray]], name: str, kind: str) -> pa.Table:
+        out = [(part * slices + i, key[0].as_py(), _pack_keys(keys[place]), _pack(values[place], kind))
+               for part, keys, values in parts for i, place in enumerate(_places(keys, slices))]
+        return pa.table(dict(zip(("slice", "block", "keys", name), map(list, zip(*out)))),
+                        schema=pa.schema([("slice", pa.int32()), ("block", pa.int32()), ("keys", pa.binary()), (name, pa.binary())]))
+
+    def list_runs(key: tuple, table: pa.Table) -> pa.Table:
+        runs = _Runs(table["text"], longest + 1)
+        learn = np.repeat(table["learn"].to_numpy(), runs.counts) & (runs.place > 0)
+        return send(key, runs, [(k, keys, np.bincount(at[learn & (at >= 0)], minlength=len(keys)))
+                                for k, (keys, at) in enumerate(zip(runs.keys, runs.at))], "counts", "<u4")
+
+    def weigh_contexts(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
+        runs = _Runs(table["text"], longest + 1)
+        model = _Model(runs, replies, slices, weight)
+        learn, parts = np.repeat(table["learn"].to_numpy(), runs.counts), []
+        chance = np.maximum(model.known(), 1) / model.size
+        for k in range(1, longest + 1):
+            here = np.flatnonzero(learn & (runs.place >= k))
+            longer = model.lengthen(k, chance, here, left_out=1)
+            gain = np.bincount(runs.at[k - 1][here - 1], np.log(longer / chance[here]), len(runs.keys[k - 1]))
+            chance[here] = longer
+            often = model.totals[k - 1] > 1
+            parts.append((longest + k, runs.keys[k - 1][often], np.rint(gain[often] * UNIT)))
+        return send(key, runs, parts, "gains", "<i4")
+
+    def judge(table: pa.Table) -> pa.Table:
+        sums, back, ends = _sums(table, "gains", "<i4")
+        return _replies(table, np.split(sums[back] >= least_gain * UNIT, ends), "|u1")
+
+    def score(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
+        runs = _Runs(table["text"], longest + 1)
+        model = _Model(runs, replies, slices, weight)
+        count = model.known()
+        base = (count + 1) / model.size
+        chance = base.copy()
+        for k in range(1, longest + 1):
+            kept = model.totals[k - 1] > 1
+            kept[kept] = model.reply(longest + k, "|u1").astype(bool)
+            here = np.flatnonzero(runs.place >= k)
+            here = here[kept[runs.at[k - 1][here - 1]]]
+            chance[here] = model.lengthen(k, chance, here)
+        token = runs.place > 0
+        doc = np.repeat(np.arange(table.num_rows), runs.counts)[token]
+        per_doc = lambda x: np.bincount(doc, x[token], minlength=table.num_rows)
         return pa.table({
-            "doc_id": table["doc_id"].cast(pa.int64()), "learn": table["learn"], "n_tokens": pa.array(words.counts + 1, pa.int64()),
-            "n_known": pa.array(per_doc(count > 0).astype(np.int64) + int(ends > 0)), "train_tokens": pa.array(np.full(table.num_rows, total), pa.int64()),
-            "base_score": per_doc(np.log10(count + 1) - unit) + np.log10(ends + 1) - unit, "score": score})
-
-    return blocks.cogroup(used.select("block", "word").join(vocabulary, "word").groupBy("block")).applyInArrow(
-        add_up, "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+            "doc_id": table["doc_id"].cast(pa.int64()), "learn": table["learn"], "n_tokens": pa.array(runs.counts - 1, pa.int64()),
+            "n_known": pa.array(per_doc(count > 0).astype(np.int64)), "train_tokens": pa.array(np.full(table.num_rows, model.tokens), pa.int64()),
+            "base_score": per_doc(np.log10(base)), "score": per_doc(np.log10(chance))})
+
+    counted = blocks.applyInArrow(list_runs, COUNTS).groupBy("slice").applyInArrow(_count, REPLY)
+    kept = blocks.cogroup(counted.groupBy("block")).applyInArrow(weigh_contexts, GAINS).groupBy("slice").applyInArrow(judge, REPLY)
+    return blocks.cogroup(counted.unionByName(kept).groupBy("block")).applyInArrow(
+        score, "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
