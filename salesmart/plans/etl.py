@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from salesmart.config import DEFAULT, Params
 from salesmart.operators import cleaning, dimensions, features, rollups
-from salesmart.plans.warehouse import Warehouse, write_fact
+from salesmart.plans.warehouse import FACT_MONTH, Warehouse, write_by_month
 from salesmart.session import broadcast_if_small
 from salesmart.sources.sinks import write_csv, write_table
 
@@ -48,7 +48,7 @@ def load_clean_rows(spark: SparkSession, feed: DataFrame, out: str, params: Para
     judged = spark.read.schema(judged.schema).parquet(f"{out}/transactions")
     rows = judged.where("step = 'kept'").drop("step", "lines", "dated_lines")
     enriched_rows = features.enrich(rows, params)
-    write_table(enriched_rows.select(*features.ENRICHED_COLUMNS), f"{out}/enriched")
+    write_by_month(enriched_rows.select(*features.ENRICHED_COLUMNS), "date", f"{out}/enriched")
     write_enriched_csv(enriched_rows, f"{out}/cleaned_feed_csv")
     write_table(cleaning.audit_of(judged), f"{out}/clean_audit")
     audit = spark.read.parquet(f"{out}/clean_audit")
@@ -63,7 +63,7 @@ def sales_etl(spark: SparkSession, feed: DataFrame, region_master: DataFrame, ou
               params: Params = DEFAULT) -> EtlResult:
     """Load the whole warehouse under ``out`` and return it, read back from storage."""
     rows, audit = load_clean_rows(spark, feed, out, params)
-    enriched = spark.read.parquet(f"{out}/enriched")
+    enriched = spark.read.parquet(f"{out}/enriched").drop(FACT_MONTH)
 
     write_table(dimensions.region_dimension(region_master, params), f"{out}/dim_region")
     write_table(dimensions.date_dimension(rows), f"{out}/dim_date")
@@ -71,7 +71,7 @@ def sales_etl(spark: SparkSession, feed: DataFrame, region_master: DataFrame, ou
     write_table(dimensions.product_dimension(rows), f"{out}/dim_products")
     dim_region = broadcast_if_small(spark.read.parquet(f"{out}/dim_region"))
     dim_products = broadcast_if_small(spark.read.parquet(f"{out}/dim_products"))
-    write_fact(dimensions.fact_sales(rows, dim_products, dim_region, params), f"{out}/fact_sales")
+    write_by_month(dimensions.fact_sales(rows, dim_products, dim_region, params), "date_key", f"{out}/fact_sales")
 
     write_table(rollups.monthly_kpis(enriched), f"{out}/agg_monthly_kpis")
     write_table(rollups.category_performance(enriched), f"{out}/agg_category_performance")

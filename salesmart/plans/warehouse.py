@@ -30,10 +30,24 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_fact(fact: DataFrame, path: str) -> None:
-    """Store the fact by sale month; large months are split over several files."""
-    by_month = fact.withColumn(FACT_MONTH, F.date_format("date_key", "yyyy-MM"))
-    write_table(by_month.hint("rebalance", FACT_MONTH).sortWithinPartitions(FACT_MONTH, "date_key"), path, [FACT_MONTH])
+def _by_month(rows: DataFrame, date: str) -> DataFrame:
+    """Rows laid out by sale month; large months are split over several files."""
+    return rows.withColumn(FACT_MONTH, F.date_format(date, "yyyy-MM")).hint("rebalance", FACT_MONTH).sortWithinPartitions(FACT_MONTH, date)
+
+
+def write_by_month(rows: DataFrame, date: str, path: str) -> None:
+    """Store the fact or the enriched lines, partitioned by the month of their ``date``."""
+    write_table(_by_month(rows, date), path, [FACT_MONTH])
+
+
+def replace_months(rows: DataFrame, date: str, months: list[str], path: str) -> None:
+    """Replace ``months`` of a table stored by :func:`write_by_month` and leave the others alone.
+    A month for which there are no rows any more is emptied."""
+    (_by_month(rows, date).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(FACT_MONTH).parquet(path))
+    left = {r[0] for r in rows.select(F.date_format(date, "yyyy-MM")).distinct().collect()}
+    for month in set(months) - left:
+        write_table(rows.limit(0), f"{path}/{FACT_MONTH}={month}")
 
 
 def warehouse_sql(spark: SparkSession, path: str, statement: str) -> DataFrame:
@@ -99,8 +113,8 @@ class Warehouse:
         """Write the eight warehouse tables under ``path``, replacing earlier ones.
         The fact is partitioned by sale month so month filters prune files."""
         for name, df in self.tables().items():
-            write_fact(df, f"{path}/{name}") if name == "fact_sales" else write_table(df, f"{path}/{name}")
-        write_table(self.enriched, f"{path}/enriched")
+            write_by_month(df, "date_key", f"{path}/{name}") if name == "fact_sales" else write_table(df, f"{path}/{name}")
+        write_by_month(self.enriched, "date", f"{path}/enriched")
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, enriched: DataFrame | None = None) -> "Warehouse":
@@ -108,7 +122,7 @@ class Warehouse:
         t = {name: spark.read.parquet(f"{path}/{name}") for name in TABLE_NAMES}
         t["fact_sales"] = t["fact_sales"].drop(FACT_MONTH)
         t["dim_region"] = broadcast_if_small(t["dim_region"])
-        return cls(enriched=enriched if enriched is not None else spark.read.parquet(f"{path}/enriched"),
+        return cls(enriched=enriched if enriched is not None else spark.read.parquet(f"{path}/enriched").drop(FACT_MONTH),
                    **t)
 
     def sales_transactions(self, params: Params = DEFAULT) -> DataFrame:

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from salesmart.config import DEFAULT
 from salesmart.operators import (
-    audit, cleaning, customers, dashboard, dimensions, discounts, features, forecast, kpis, periods, quality, report, stats,
+    audit, cleaning, customers, dashboard, dimensions, discounts, features, forecast, kpis, loyalty, periods, quality, report, stats,
+    stock,
 )
-from salesmart.plans import etl, extracts, forecasting, incremental
+from salesmart.plans import etl, extracts, forecasting, incremental, withdraw
 from salesmart.plans import full_run as full
 from salesmart.plans.warehouse import Warehouse
 from salesmart.plans.warehouse import warehouse_sql as stored_warehouse_sql
@@ -253,6 +254,13 @@ def customer_history(spark: SparkSession, d: str) -> DataFrame:
     return customers.customer_history(features.enrich(cleaning.clean_rows(_feed(spark, d), P), P))
 
 
+def repeat_purchase_scores(spark: SparkSession, d: str, cutoff: str = "2024-04-01") -> DataFrame:
+    """Learn from earlier purchases, store the model, and score every customer with it."""
+    days = _written(spark, loyalty.purchase_days(_wh(spark, d).fact_sales), "purchase_days")
+    model = _written(spark, loyalty.learn_repeat_purchases(days, cutoff), "repeat_purchase_model")
+    return loyalty.score_customers(days, model, cutoff)
+
+
 def till_discounts(spark: SparkSession, d: str) -> DataFrame:
     return discounts.till_discounts(_feed(spark, d), P)
 
@@ -338,6 +346,10 @@ def forecast_by_model(spark: SparkSession, d: str) -> DataFrame:
     return forecast.forecast_by_model(forecast_all_models(spark, d))
 
 
+def stock_plan(spark: SparkSession, d: str) -> DataFrame:
+    return stock.stock_plan(_written(spark, stock.monthly_units(clean_feed(spark, d), P.before), "monthly_units"), P)
+
+
 # Dashboard measures
 
 def kpi_cards(spark: SparkSession, d: str) -> DataFrame:
@@ -499,6 +511,15 @@ def warehouse_sql(spark: SparkSession, d: str, statement: str = WEEKENDS_BY_STAT
     return stored_warehouse_sql(spark, out, statement)
 
 
+def withdraw_files(spark: SparkSession, d: str, landed_from: str = "2023-05-01", landed_before: str = "2023-06-01") -> DataFrame:
+    """Load everything, then withdraw the files that landed in a span of time; the sales left."""
+    out, feed = scratch_path(spark, "warehouse"), _feed(spark, d)
+    etl.sales_etl(spark, feed, read_table(spark, d, "region_master"), out, P)
+    faulty = read_table(spark, d, "feed_files").filter((F.col("landed_at") >= landed_from) & (F.col("landed_at") < landed_before))
+    batches = [r.batch_id for r in faulty.select("batch_id").distinct().collect()]
+    return withdraw.sales_with_attributes(withdraw.withdraw_files(spark, feed, batches, out, P))
+
+
 def forecast_run(spark: SparkSession, d: str) -> DataFrame:
     out = scratch_path(spark, "forecast_run")
     result = etl.sales_etl(spark, _feed(spark, d), read_table(spark, d, "region_master"), f"{out}/warehouse", P)
