@@ -16,37 +16,51 @@ from pyspark.sql import functions as F
 from salesmart.llm.text import Words, window_prints, words_of
 
 EDGE = np.uint64(1)  # stands before the first word and, as the end, after the last
-UNIT = 64  # parts of a nat in which divergence is added up; whole numbers add up alike in any order
+UNIT = 8  # parts of a nat in which divergence is added up; whole numbers add up alike in any order
 COUNTS = "slice int, block int, keys binary, counts binary"
 GAINS = "slice int, block int, keys binary, gains binary"
 REPLY = "slice int, block int, reply binary, tokens long, kinds long"
 
 
 def _pack(values: np.ndarray, kind: str) -> bytes:
-    """Numbers with their first bytes before all second ones and so on, which compresses well."""
-    return values.astype(kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T.tobytes()
+    """Numbers with their first bytes before all second ones and so on, which compresses well. Of
+    signed ones the sign goes last, so that small ones have few bytes either way."""
+    values, size = values.astype(kind), np.dtype(kind).itemsize
+    if np.dtype(kind).kind == "i":
+        values = (values << 1) ^ (values >> (8 * size - 1))
+    return values.view(np.uint8).reshape(-1, size).T.tobytes()
 
 
 def _unpack(packed: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+    size = np.dtype(kind).itemsize
+    values = np.frombuffer(packed, np.uint8).reshape(size, -1).T.copy().view(f"<u{size}").ravel()
+    if np.dtype(kind).kind == "i":
+        return (values >> 1).astype(kind) ^ -(values & 1).astype(kind)
+    return values
 
 
-def _pack_keys(keys: np.ndarray) -> bytes:
-    return _pack(np.diff(keys, prepend=np.uint64(0)), "<u8")
+def _pack_keys(keys: np.ndarray, bits: int) -> bytes:
+    """Ascending fingerprints of ``bits`` bits as steps, which are small numbers."""
+    return _pack(np.diff(keys >> np.uint64(64 - bits), prepend=np.uint64(0)), "<u8")
 
 
 def _unpack_keys(packed: bytes) -> np.ndarray:
+    """The packed fingerprints without the bits that they lack."""
     return np.cumsum(_unpack(packed, "<u8"), dtype=np.uint64)
 
 
+def _first_bits(keys: np.ndarray, bits: int) -> np.ndarray:
+    return keys >> np.uint64(64 - bits) << np.uint64(64 - bits)
+
+
 class _Runs:
     """All runs of one to ``longest`` words in some texts, each text with an edge on both sides.
 
     ``keys[k]`` are the fingerprints of the runs of ``k + 1`` words, ascending, and ``at[k]`` says
     for each word which of them ends there. Single words have full fingerprints; longer runs
-    make do with 48 bits, of which few are equal by chance and none of those matters much."""
+    make do with the first ``bits``, which are equal by chance for few."""
 
-    def __init__(self, texts: pa.ChunkedArray, longest: int):
+    def __init__(self, texts: pa.ChunkedArray, longest: int, bits: int):
         words = words_of(texts, lower=True)
         self.counts = words.counts + 2
         first = np.concatenate([[0], np.cumsum(self.counts)])
@@ -60,7 +74,7 @@ class _Runs:
         for length in range(1, longest + 1):
             found, start = window_prints(line, length)
             if length > 1:
-                found &= np.uint64(0xFFFFFFFFFFFF0000)
+                found = _first_bits(found, bits)
             keys, back = np.unique(found, return_inverse=True)
             at = np.full(first[-1], -1, np.int32)
             at[start + length - 1] = back
@@ -127,7 +141,7 @@ class _Model:
         return (np.minimum(seen, context) + self.weight * chance[here]) / (context + self.weight)
 
 
-def score_texts(docs: DataFrame, longest: int = 3, block_bytes: int = 8 << 20, weight: float = 5.0, least_gain: float = 2.0) -> DataFrame:
+def score_texts(docs: DataFrame, longest: int = 2, block_bytes: int = 8 << 20, weight: float = 5.0, least_gain: float = 2.0) -> DataFrame:
     """Score ``docs(doc_id, text, learn)``; rows with ``learn`` also teach the model.
 
     Words are what ASCII white space separates, with A-Z folded, and each text has one end.
@@ -146,21 +160,22 @@ def score_texts(docs: DataFrame, longest: int = 3, block_bytes: int = 8 << 20, w
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(24, -(-total // block_bytes)))).cast("int")
     blocks = rows.withColumn("block", block).groupBy("block")
     slices = max(4, total // (12 << 20))  # two million words each, at about six bytes
+    bits = min(64, total.bit_length() + 5)  # one in a hundred runs or so looks like another one
 
     def send(key: tuple, runs: _Runs, parts: list[tuple[int, np.ndarray, np.ndarray]], name: str, kind: str) -> pa.Table:
-        out = [(part * slices + i, key[0].as_py(), _pack_keys(keys[place]), _pack(values[place], kind))
+        out = [(part * slices + i, key[0].as_py(), _pack_keys(keys[place], 64 if part == 0 else bits), _pack(values[place], kind))
                for part, keys, values in parts for i, place in enumerate(_places(keys, slices))]
         return pa.table(dict(zip(("slice", "block", "keys", name), map(list, zip(*out)))),
                         schema=pa.schema([("slice", pa.int32()), ("block", pa.int32()), ("keys", pa.binary()), (name, pa.binary())]))
 
     def list_runs(key: tuple, table: pa.Table) -> pa.Table:
-        runs = _Runs(table["text"], longest + 1)
+        runs = _Runs(table["text"], longest + 1, bits)
         learn = np.repeat(table["learn"].to_numpy(), runs.counts) & (runs.place > 0)
         return send(key, runs, [(k, keys, np.bincount(at[learn & (at >= 0)], minlength=len(keys)))
                                 for k, (keys, at) in enumerate(zip(runs.keys, runs.at))], "counts", "<u4")
 
     def weigh_contexts(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
-        runs = _Runs(table["text"], longest + 1)
+        runs = _Runs(table["text"], longest + 1, bits)
         model = _Model(runs, replies, slices, weight)
         learn, parts = np.repeat(table["learn"].to_numpy(), runs.counts), []
         chance = np.maximum(model.known(), 1) / model.size
@@ -178,7 +193,7 @@ def score_texts(docs: DataFrame, longest: int = 3, block_bytes: int = 8 << 20, w
         return _replies(table, np.split(sums[back] >= least_gain * UNIT, ends), "|u1")
 
     def score(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
-        runs = _Runs(table["text"], longest + 1)
+        runs = _Runs(table["text"], longest + 1, bits)
         model = _Model(runs, replies, slices, weight)
         count = model.known()
         base = (count + 1) / model.size
