@@ -159,7 +159,7 @@ def score_texts(docs: DataFrame, longest: int = 2, block_bytes: int = 8 << 20, w
     total, = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(24, -(-total // block_bytes)))).cast("int")
     blocks = rows.withColumn("block", block).groupBy("block")
-    slices = max(4, total // (12 << 20))  # two million words each, at about six bytes
+    slices = max(4, total // (6 << 20))  # a million words each, at about six bytes
     bits = min(64, total.bit_length() + 5)  # one in a hundred runs or so looks like another one
 
     def send(key: tuple, runs: _Runs, parts: list[tuple[int, np.ndarray, np.ndarray]], name: str, kind: str) -> pa.Table:
