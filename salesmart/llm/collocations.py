@@ -29,12 +29,22 @@ class Summary:
     def __init__(self, threshold: int, capacity: int):
         self.threshold, self.capacity, self.fallen = threshold, capacity, 0
         self.prints, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.waiting, self.held = [], 0
 
     def add(self, prints: np.ndarray, counts: np.ndarray) -> None:
-        """Merge in counts of other fingerprints, which may repeat."""
-        prints = np.concatenate([self.prints, prints])
+        """Take in counts of other fingerprints, which may repeat. They wait until there are more
+        than the summary holds, so that small additions do not sort all of it each time."""
+        self.waiting.append((prints, counts))
+        self.held += len(prints)
+        if self.held > 2 * self.capacity:
+            self._merge()
+
+    def _merge(self) -> None:
+        prints = np.concatenate([self.prints, *(p for p, _ in self.waiting)])
+        counts = np.concatenate([self.counts, *(c for _, c in self.waiting)])
+        self.waiting, self.held = [], 0
         order = np.argsort(prints)
-        prints, counts = prints[order], np.concatenate([self.counts, counts])[order]
+        prints, counts = prints[order], counts[order]
         first = np.flatnonzero(np.concatenate([[True], prints[1:] != prints[:-1]])) if len(prints) else order
         self.prints, self.counts = prints[first], np.add.reduceat(counts, first) if len(first) else counts
         while len(self.counts) > self.capacity:
@@ -47,6 +57,7 @@ class Summary:
             self.prints, self.counts = self.prints[keep], self.counts[keep] - fall
 
     def frequent(self) -> np.ndarray:
+        self._merge()
         return self.prints[self.counts + self.fallen >= self.threshold]
 
 
@@ -155,7 +166,7 @@ def _frequent(texts: DataFrame, threshold: int, longest: int, capacity: int, sie
         summary = Summary(threshold, capacity)
         for batch in batches:
             for prints, counts in zip(batch["prints"], batch["counts"]):
-                summary.add(np.frombuffer(prints.as_buffer(), np.uint64), np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64))
+                summary.add(np.frombuffer(prints.as_buffer(), np.uint64), np.frombuffer(counts.as_buffer(), np.uint32))
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int64()), pa.array([sieve.stretch_of(summary.frequent())], pa.binary())], ["part", "bits"])
 
     found = texts.mapInArrow(count, "part long, prints binary, counts binary").groupBy("part").applyInArrow(merge, "part long, bits binary")

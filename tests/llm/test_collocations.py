@@ -1,6 +1,7 @@
 """Phrase mining against counting everything in plain Python."""
 
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -63,6 +64,15 @@ def test_summary_keeps_what_is_frequent():
     assert len(summary.prints) <= summary.capacity == len(drawn) // 20 + 1
 
 
+def test_small_additions_do_not_sort_the_whole_summary():
+    summary, each = Summary(threshold=10, capacity=1 << 18), np.ones(50, np.uint32)
+    summary.add(np.arange(1 << 18, dtype=np.uint64), np.full(1 << 18, 9, np.uint32))
+    began = time.process_time()
+    for i in range(4000):
+        summary.add(np.arange(50 * i, 50 * i + 50, dtype=np.uint64), each)
+    assert len(summary.frequent()) == 200_000 and time.process_time() - began < 5
+
+
 def test_sieve_misses_none():
     rng = np.random.default_rng(5)
     prints = rng.integers(0, 1 << 63, 20_000, dtype=np.uint64) * np.uint64(2)
