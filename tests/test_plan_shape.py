@@ -33,3 +33,14 @@ def test_file_filter_reaches_the_scan(spark, small_dir):
 def test_region_master_is_broadcast(spark, small_dir):
     plan = _plan(runs.region_revenue(spark, small_dir))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_extracts_do_not_clean_the_feed_again(spark, small_dir, monkeypatch):
+    used = []
+    monkeypatch.setattr(runs.extracts, "build_extracts", lambda wh, forecasts, params: used.extend([wh, forecasts]) or {})
+    monkeypatch.setattr(runs.extracts, "extract_bundle", lambda spark, found, out: None)
+    runs.extract_bundle(spark, small_dir)
+    wh, forecasts = used
+    for table in (wh.sales_transactions(), wh.agg_monthly_kpis, wh.agg_region_performance, forecasts):
+        files = table.inputFiles()
+        assert files and not any("pos_feed" in f for f in files)
