@@ -14,7 +14,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -64,40 +64,43 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks of an executor share its cores
         from tokenizers import Tokenizer
         self.tokenizer, self.max_words = Tokenizer.from_str(definition), max_words
+        pieces = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(pieces.values(), default=0) + 1, bool)
+        self.spaced[[i for piece, i in pieces.items() if "\u0120" in piece]] = True  # how byte-level models write a space
         self.numbers: dict[str, int] = {}
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _encode(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode(self, parts: list[str], at_once: int = 2048) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all parts, and where each part ends."""
-        ids, sizes = [], [0]
-        for i in range(0, len(parts), 2048):
-            for found in self.tokenizer.encode_batch_fast(parts[i: i + 2048], add_special_tokens=False):
-                sizes.append(len(own := found.ids))
-                ids += own
-        return np.array(ids, np.uint32), np.cumsum(sizes)
+        ids, sizes = [np.zeros(0, np.uint32)], [0]
+        for i in range(0, len(parts), at_once):
+            found = [f.ids for f in self.tokenizer.encode_batch_fast(parts[i: i + at_once], add_special_tokens=False)]
+            sizes += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        return np.concatenate(ids), np.cumsum(sizes)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The same for words after a space. One of ASCII letters alone is a single piece, which
-        the tokenizer's model takes directly; byte-level models write the space as \u0120."""
-        model, plain = self.tokenizer.model, [w[1:].isascii() and w[1:].isalpha() for w in words]
-        others, other_ends = self._encode([w for w, p in zip(words, plain) if not p])
-        ids, sizes, at = [], [0], 0
-        for word, is_plain in zip(words, plain):
-            if is_plain:
-                own = [token.id for token in model.tokenize("\u0120" + word[1:])]
-            else:
-                own = others[other_ends[at]: other_ends[at + 1]].tolist()
-                at += 1
-            ids += own
-            sizes.append(len(own))
-        return np.array(ids, np.uint32), np.cumsum(sizes)
+        """The same for words after a space, many in a line. A space begins a piece, so the ids whose
+        piece has one show where each word begins. Words with more spaces are encoded alone."""
+        plain = np.array([len(w) > 1 and w.rfind(" ") == 0 for w in words], bool)
+        lone, lone_ends = self._encode([words[i] for i in np.flatnonzero(~plain)])
+        joined = [words[i] for i in np.flatnonzero(plain)]
+        ids, _ = self._encode(["".join(joined[i: i + 512]) for i in range(0, len(joined), 512)], 32)
+        sizes = np.zeros(len(words), np.int64)
+        sizes[plain] = np.diff(np.flatnonzero(self.spaced[ids]), append=len(ids))
+        sizes[~plain] = np.diff(lone_ends)
+        if len(lone_ends) > 1:
+            is_plain, both = np.repeat(plain, sizes), np.empty(sizes.sum(), np.uint32)
+            both[is_plain], both[~is_plain] = ids, lone
+            ids = both
+        return ids, np.concatenate([[0], np.cumsum(sizes)])
 
     def encode(self, texts: list[str], end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all texts, ``end`` after each text, and where each text ends."""
         split = [_BREAK.split(t) if _SPACES.search(t) else t.split(" ") for t in texts]
         counts = np.array([len(s) - 1 for s in split], np.int64)
         coded = pa.array([part for s in split for part in s[1:]], pa.string()).dictionary_encode()
-        words = [" " + w for w in coded.dictionary.to_pylist()]
+        words = [" " + w for w in coded.dictionary.to_numpy(zero_copy_only=False)]
         index = coded.indices.to_numpy(zero_copy_only=False)
         if len(self.numbers) > self.max_words:
             self.numbers, self.ids, self.ends = {}, self.ids[:0], self.ends[:1]

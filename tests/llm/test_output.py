@@ -93,6 +93,27 @@ def test_pipeline_writes_records_in_mixed_order(spark):
     assert sum(a == b for a, b in zip(ids, ids[1:])) < 20 and 150 < np.mean(ids[:400]) < 250
 
 
+def test_new_words_are_encoded_many_at_a_time():
+    """Distinct words, odd spaces among them, cost few calls for single texts and keep their own ids."""
+    tokenizer, sizes = WordTokenizer(tokenizer_definition()), []
+    plain = tokenizer.tokenizer
+
+    class Counted:
+        def __getattr__(self, name):
+            return getattr(plain, name)
+
+        def encode_batch_fast(self, texts, add_special_tokens):
+            sizes.append(len(texts))
+            return plain.encode_batch_fast(texts, add_special_tokens=add_special_tokens)
+
+    tokenizer.tokenizer = Counted()
+    texts = [" ".join(f"w{i}x," for i in range(5000)), "two  spaces \n and\u00a0one at \u0120 the end ", "", " ", "a\n b  \t c"]
+    ids, ends = tokenizer.encode(texts, 2)
+    expected = [plain.encode(t, add_special_tokens=False).ids + [2] for t in texts]
+    assert ids.tolist() == sum(expected, []) and np.diff(ends, prepend=0).tolist() == [len(e) for e in expected]
+    assert sum(sizes) < 50
+
+
 def test_tokenizer_gives_the_same_ids_whatever_it_remembers():
     definition = tokenizer_definition()
     plain = Tokenizer.from_str(definition)
