@@ -67,10 +67,12 @@ class _Runs:
         prints, inner = np.full(first[-1], EDGE, np.uint64), np.ones(first[-1], bool)
         inner[first[:-1]] = inner[first[1:] - 1] = False
         prints[inner] = words.prints
-        self.place = np.arange(first[-1]) - np.repeat(first[:-1], self.counts)
+        # Only the fingerprints are needed from here on; the letters would double what a task holds.
+        none = np.zeros(0, np.int64)
+        line = Words(none, none, none, first, prints)
+        del words, inner
         self.keys: list[np.ndarray] = []
         self.at: list[np.ndarray] = []
-        line = Words(words.data, words.starts, words.ends, first, prints)
         for length in range(1, longest + 1):
             found, start = window_prints(line, length)
             if length > 1:
@@ -80,6 +82,10 @@ class _Runs:
             at[start + length - 1] = back
             self.keys.append(keys)
             self.at.append(at)
+            del found, start, back
+        del line, prints
+        self.place = np.arange(first[-1], dtype=np.int32)
+        self.place -= np.repeat(first[:-1].astype(np.int32), self.counts)
 
 
 def _places(keys: np.ndarray, slices: int) -> list[slice]:
@@ -136,9 +142,14 @@ class _Model:
     def lengthen(self, k: int, chance: np.ndarray, here: np.ndarray, left_out: int = 0) -> np.ndarray:
         """The chance of each word ``here`` after the ``k`` words before it. Their own counts come
         first; ``chance``, after fewer words, has the ``weight`` of so many more occurrences."""
-        seen = self.totals[k][self.runs.at[k][here]] - left_out
-        context = self.totals[k - 1][self.runs.at[k - 1][here - 1]] - left_out
-        return (np.minimum(seen, context) + self.weight * chance[here]) / (context + self.weight)
+        seen = self.totals[k][self.runs.at[k][here]]
+        context = self.totals[k - 1][self.runs.at[k - 1][here - 1]]
+        longer = chance[here]
+        longer *= self.weight
+        longer += np.minimum(seen, context, out=seen) - left_out
+        del seen
+        longer /= context + (self.weight - left_out)
+        return longer
 
 
 def score_texts(docs: DataFrame, longest: int = 2, block_bytes: int = 8 << 20, weight: float = 5.0, least_gain: float = 2.0) -> DataFrame:
@@ -195,22 +206,22 @@ def score_texts(docs: DataFrame, longest: int = 2, block_bytes: int = 8 << 20, w
     def score(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
         runs = _Runs(table["text"], longest + 1, bits)
         model = _Model(runs, replies, slices, weight)
-        count = model.known()
-        base = (count + 1) / model.size
-        chance = base.copy()
+        token = runs.place > 0
+        doc = np.repeat(np.arange(table.num_rows, dtype=np.int32), runs.counts - 1)
+        per_doc = lambda x: np.bincount(doc, x[token], minlength=table.num_rows)
+        known = per_doc(model.known() > 0).astype(np.int64)
+        chance = (model.known() + 1) / model.size
+        base_score = per_doc(np.log10(chance))
         for k in range(1, longest + 1):
             kept = model.totals[k - 1] > 1
             kept[kept] = model.reply(longest + k, "|u1").astype(bool)
             here = np.flatnonzero(runs.place >= k)
             here = here[kept[runs.at[k - 1][here - 1]]]
             chance[here] = model.lengthen(k, chance, here)
-        token = runs.place > 0
-        doc = np.repeat(np.arange(table.num_rows), runs.counts)[token]
-        per_doc = lambda x: np.bincount(doc, x[token], minlength=table.num_rows)
         return pa.table({
             "doc_id": table["doc_id"].cast(pa.int64()), "learn": table["learn"], "n_tokens": pa.array(runs.counts - 1, pa.int64()),
-            "n_known": pa.array(per_doc(count > 0).astype(np.int64)), "train_tokens": pa.array(np.full(table.num_rows, model.tokens), pa.int64()),
-            "base_score": per_doc(np.log10(base)), "score": per_doc(np.log10(chance))})
+            "n_known": pa.array(known), "train_tokens": pa.array(np.full(table.num_rows, model.tokens), pa.int64()),
+            "base_score": base_score, "score": per_doc(np.log10(chance))})
 
     counted = blocks.applyInArrow(list_runs, COUNTS).groupBy("slice").applyInArrow(_count, REPLY)
     kept = blocks.cogroup(counted.groupBy("block")).applyInArrow(weigh_contexts, GAINS).groupBy("slice").applyInArrow(judge, REPLY)

@@ -2,15 +2,17 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from corpus import table, texts
 from pyspark.sql import functions as F
 
 from salesmart.llm.decontamination import benchmark_matches
 from salesmart.llm.pii import find_personal_data, written
 from salesmart.llm.quality import fit_preferences, score_quality, text_features, train_quality
-from salesmart.llm.suffix_tree_lm import score_texts
+from salesmart.llm.suffix_tree_lm import _Runs, score_texts
 
 
 def test_benchmark_passages(spark):
@@ -90,6 +92,18 @@ def test_language_model_learns_what_follows(spark):
     assert score_texts(table(spark, [], "doc_id long, text string, learn boolean")).count() == 0
 
 
+def test_runs_of_words_take_little_memory():
+    rng = random.Random(8)
+    block = pa.chunked_array([[" ".join(rng.choices(["one", "two", "three", "four"], k=3000)) for _ in range(100)]])
+    _Runs(block, 3, 36)  # tables that later blocks share
+    tracemalloc.start()
+    runs = _Runs(block, 3, 36)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [len(k) for k in runs.keys] == [5, 24, 96]
+    assert most < 100 * len(runs.place)
+
+
 def test_quality_from_preferences(spark):
     rng = random.Random(6)
     clean = lambda: " ".join(rng.choice(("the", "of", "house", "green")) for _ in range(rng.randint(5, 80)))
