@@ -23,17 +23,19 @@ REPLY = "slice int, block int, reply binary, tokens long, kinds long"
 
 
 def _pack(values: np.ndarray, kind: str) -> bytes:
-    """Numbers with their first bytes before all second ones and so on, which compresses well. Of
-    signed ones the sign goes last, so that small ones have few bytes either way."""
+    """Compressed numbers, led by their size in bytes. Their first bytes go before all second ones and
+    so on, which compresses well. Of signed ones the sign goes last, so that small ones have few bytes either way."""
     values, size = values.astype(kind), np.dtype(kind).itemsize
     if np.dtype(kind).kind == "i":
         values = (values << 1) ^ (values >> (8 * size - 1))
-    return values.view(np.uint8).reshape(-1, size).T.tobytes()
+    planes = values.view(np.uint8).reshape(-1, size).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def _unpack(packed: bytes, kind: str) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    values = np.frombuffer(packed, np.uint8).reshape(size, -1).T.copy().view(f"<u{size}").ravel()
+    planes = pa.decompress(memoryview(packed)[8:], int.from_bytes(packed[:8], "little"), codec="zstd")
+    values = np.frombuffer(planes, np.uint8).reshape(size, -1).T.copy().view(f"<u{size}").ravel()
     if np.dtype(kind).kind == "i":
         return (values >> 1).astype(kind) ^ -(values & 1).astype(kind)
     return values

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.decontamination import benchmark_matches
 from salesmart.llm.pii import find_personal_data, written
 from salesmart.llm.quality import fit_preferences, score_quality, text_features, train_quality
-from salesmart.llm.suffix_tree_lm import _Runs, score_texts
+from salesmart.llm.suffix_tree_lm import _pack, _Runs, _unpack, score_texts
 
 
 def test_benchmark_passages(spark):
@@ -104,6 +104,14 @@ def test_runs_of_words_take_little_memory():
     assert most < 100 * len(runs.place)
 
 
+def test_packed_counts_are_small():
+    counts = np.random.default_rng(3).choice([0, 1, 1, 1, 1, 1, 2], 20_000)
+    for kind in ("<u4", "<i8", "|u1"):
+        for values in (counts, counts[:0]):
+            assert np.array_equal(_unpack(_pack(values, kind), kind), values)
+        assert len(_pack(counts, kind)) < 0.3 * len(counts)
+
+
 def test_quality_from_preferences(spark):
     rng = random.Random(6)
     clean = lambda: " ".join(rng.choice(("the", "of", "house", "green")) for _ in range(rng.randint(5, 80)))
