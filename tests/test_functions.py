@@ -41,6 +41,19 @@ def test_parse_numbers(spark):
         assert _one(spark, lambda c: parse_decimal(c, 12, 2), bad) is None, bad
 
 
+def test_clean_text_is_not_stripped_first(spark):
+    """Stripping every value took most of the time of reading a feed."""
+    for parse in (blank_to_null, parse_int, parse_decimal, parse_date):
+        plan = spark.range(1).select(F.col("id").cast("string").alias("v")).select(parse("v").alias("r"))
+        text = plan._jdf.queryExecution().analyzed().toString()
+        assert "CASE WHEN" in text and text.index("THEN") < text.index("trim("), parse
+    for end in ("\n", "\x85", "\u2028", "\u3000"):
+        assert _one(spark, parse_int, f"12{end}") == 12
+        assert _one(spark, parse_decimal, f"1.5{end}") == Decimal("1.50")
+        assert _one(spark, parse_date, f"2023-02-28{end}") == dt.date(2023, 2, 28)
+        assert _one(spark, blank_to_null, f"é{end}") == "é" and _one(spark, blank_to_null, end) is None
+
+
 def test_parse_dates(spark):
     assert _one(spark, parse_date, " 2023-02-28 ") == dt.date(2023, 2, 28)
     for bad in ("2023-02-30", "05/01/2023", "not recorded", "2023-1-5", ""):
