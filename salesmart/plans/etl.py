@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from salesmart.config import DEFAULT, Params
 from salesmart.operators import cleaning, dimensions, features, rollups
-from salesmart.plans.warehouse import FACT_MONTH, Warehouse, write_by_month
+from salesmart.plans.warehouse import FACT_MONTH, Warehouse, by_month, write_fact
+from salesmart.schemas import FEED_COLUMNS
 from salesmart.session import broadcast_if_small
 from salesmart.sources.sinks import write_csv, write_table
 
@@ -33,11 +34,12 @@ class EtlResult:
 
 def write_enriched_csv(enriched_rows: DataFrame, path: str) -> None:
     """The 23-column cleaned feed as a headed CSV folder, followed by the other columns of the
-    exports if they were read; one whose name is taken gets ``till_`` before it."""
+    exports if they were read; one whose name is taken gets ``till_`` before it. As plain text this
+    copy would be larger than the whole warehouse, so its files are compressed with gzip."""
     own = features.ENRICHED_COLUMNS
     further = enriched_rows.select("further.*").columns if cleaning.further_columns(enriched_rows) else []
     write_csv(enriched_rows.select(*own, *[
-        F.col(f"further.`{n}`").alias(f"till_{n}" if n in own else n) for n in further]), path)
+        F.col(f"further.`{n}`").alias(f"till_{n}" if n in own else n) for n in further]), path, compression="gzip")
 
 
 def load_clean_rows(spark: SparkSession, feed: DataFrame, out: str, params: Params = DEFAULT) -> tuple[DataFrame, DataFrame]:
@@ -48,7 +50,9 @@ def load_clean_rows(spark: SparkSession, feed: DataFrame, out: str, params: Para
     judged = spark.read.schema(judged.schema).parquet(f"{out}/transactions")
     rows = judged.where("step = 'kept'").drop("step", "lines", "dated_lines")
     enriched_rows = features.enrich(rows, params)
-    write_by_month(enriched_rows.select(*features.ENRICHED_COLUMNS), "date", f"{out}/enriched")
+    # The ten columns go over the network; those derived from them are added where the rows arrive.
+    months = features.enrich(by_month(rows.select(*FEED_COLUMNS), "date"), params)
+    write_table(months.select(*features.ENRICHED_COLUMNS, FACT_MONTH), f"{out}/enriched", [FACT_MONTH])
     write_enriched_csv(enriched_rows, f"{out}/cleaned_feed_csv")
     write_table(cleaning.audit_of(judged), f"{out}/clean_audit")
     audit = spark.read.parquet(f"{out}/clean_audit")
@@ -71,7 +75,7 @@ def sales_etl(spark: SparkSession, feed: DataFrame, region_master: DataFrame, ou
     write_table(dimensions.product_dimension(rows), f"{out}/dim_products")
     dim_region = broadcast_if_small(spark.read.parquet(f"{out}/dim_region"))
     dim_products = broadcast_if_small(spark.read.parquet(f"{out}/dim_products"))
-    write_by_month(dimensions.fact_sales(rows, dim_products, dim_region, params), "date_key", f"{out}/fact_sales")
+    write_fact(dimensions.fact_sales(enriched, dim_products, dim_region, params), f"{out}/fact_sales")
 
     write_table(rollups.monthly_kpis(enriched), f"{out}/agg_monthly_kpis")
     write_table(rollups.category_performance(enriched), f"{out}/agg_category_performance")

@@ -30,20 +30,27 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _by_month(rows: DataFrame, date: str) -> DataFrame:
+def by_month(rows: DataFrame, date: str) -> DataFrame:
     """Rows laid out by sale month; large months are split over several files."""
     return rows.withColumn(FACT_MONTH, F.date_format(date, "yyyy-MM")).hint("rebalance", FACT_MONTH).sortWithinPartitions(FACT_MONTH, date)
 
 
 def write_by_month(rows: DataFrame, date: str, path: str) -> None:
     """Store the fact or the enriched lines, partitioned by the month of their ``date``."""
-    write_table(_by_month(rows, date), path, [FACT_MONTH])
+    write_table(by_month(rows, date), path, [FACT_MONTH])
+
+
+def write_fact(fact: DataFrame, path: str) -> None:
+    """Store a fact derived from enriched lines that :func:`by_month` laid out already. A task finds
+    few months in its part of them, so the rows need not be dealt out over the cluster again."""
+    laid_out = fact.withColumn(FACT_MONTH, F.date_format("date_key", "yyyy-MM")).sortWithinPartitions(FACT_MONTH, "date_key")
+    write_table(laid_out, path, [FACT_MONTH])
 
 
 def replace_months(rows: DataFrame, date: str, months: list[str], path: str) -> None:
     """Replace ``months`` of a table stored by :func:`write_by_month` and leave the others alone.
     A month for which there are no rows any more is emptied."""
-    (_by_month(rows, date).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_month(rows, date).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(FACT_MONTH).parquet(path))
     left = {r[0] for r in rows.select(F.date_format(date, "yyyy-MM")).distinct().collect()}
     for month in set(months) - left:

@@ -13,7 +13,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, compression: str = "none") -> None:
     """Write a headed CSV folder, nulls as empty fields, replacing the earlier one.
 
     ``single_file`` folds the (already sorted) rows into one part file; use it only
@@ -21,7 +21,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite").option("header", True).option("nullValue", "")
-     .option("emptyValue", "").csv(path))
+     .option("emptyValue", "").option("compression", compression).csv(path))
 
 
 def read_csv_folder(spark: SparkSession, path: str, schema=None) -> DataFrame:

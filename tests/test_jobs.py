@@ -28,6 +28,7 @@ def test_warehouse_reload_is_identical(spark, small_dir):
     csv = spark.read.option("header", True).csv(f"{out}/cleaned_feed_csv")
     assert len(csv.columns) == 23 and csv.count() == len(before["fact_sales"])
     assert audit.rows_kept == len(before["fact_sales"])
+    assert all(name.endswith(".csv.gz") for name in os.listdir(f"{out}/cleaned_feed_csv") if name.startswith("part-"))
 
 
 def test_full_run_checks_and_extracts(spark, small_dir):
