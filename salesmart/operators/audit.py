@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from salesmart.config import DEFAULT, Params
 from salesmart.operators.cleaning import extract_feed, is_positive, recompute_total, typed_columns
 from salesmart.schemas import FEED_COLUMNS
+from salesmart.session import broadcast_if_small
 from salesmart.sources.csv import normalize_name_col
 
 
@@ -43,9 +44,10 @@ def duplicate_transactions(feed: DataFrame, params: Params = DEFAULT) -> DataFra
     whether the transaction survived cleaning (decided in the same aggregate)."""
     typed = typed_columns(params)
     parsed = ("date", "quantity", "price_per_unit", "total_amount")
-    # Few ids repeat, so only their lines go through the distinct counts.
+    # Few ids repeat, so only their lines go through the distinct counts. The ids go to the feed, which
+    # would otherwise be sent over the network and sorted as a whole to find them.
     repeated = feed.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_lines")).filter(F.col("_lines") > 1)
-    joined = feed.join(repeated, "transaction_id", "left_semi").select(*feed.columns, *[typed[c].alias(f"_t_{c}") for c in parsed])
+    joined = feed.join(broadcast_if_small(repeated.select("transaction_id")), "transaction_id", "left_semi").select(*feed.columns, *[typed[c].alias(f"_t_{c}") for c in parsed])
     t = {c: F.col(f"_t_{c}") for c in parsed}
     ok = F.coalesce((t["quantity"] > 0) & (t["price_per_unit"] > 0) & (t["total_amount"] > 0), F.lit(False))
     per_id = joined.groupBy("transaction_id").agg(

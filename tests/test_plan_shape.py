@@ -44,3 +44,14 @@ def test_extracts_do_not_clean_the_feed_again(spark, small_dir, monkeypatch):
     for table in (wh.sales_transactions(), wh.agg_monthly_kpis, wh.agg_region_performance, forecasts):
         files = table.inputFiles()
         assert files and not any("pos_feed" in f for f in files)
+
+
+def test_repeated_ids_go_to_the_feed(spark, small_dir):
+    # Without automatic broadcasts, as when the planner expects the ids to be many.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(runs.duplicate_transactions(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
