@@ -8,7 +8,8 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from salesmart.config import EXPECTED_CATEGORIES, MONTH_COLUMNS
-from salesmart.functions import ratio
+from salesmart.functions import calendar_columns, ratio
+from salesmart.session import broadcast_if_small
 
 MONEY = "decimal(28,2)"
 PROFIT = "decimal(31,4)"
@@ -118,6 +119,8 @@ def region_totals(region_perf: DataFrame) -> DataFrame:
 # Fields a saved view may filter on.
 VIEW_FIELDS = ("year", "quarter", "month", "month_name", "year_month", "region", "category",
                "gender", "age_group")
+# The columns of a transaction that evaluating the views takes.
+VIEW_COLUMNS = ("date", "region", "product_category", "gender", "age_group", "customer_id", "total_amount", "profit")
 
 
 def view_field_values():
@@ -139,27 +142,31 @@ def dashboard_slice(tx: DataFrame, views: DataFrame) -> DataFrame:
     """Headline measures of every saved view over the transactions it selects.
 
     A transaction belongs to a view when, for every field the view names, its value
-    is one of the view's values for that field. Transactions are reduced to cells of the
-    nine filter fields; the few cells are matched against the views, which gives each
-    cell its set of views. A customer's sets are united first and spread out over the views
-    once, so rows never multiply by cells and views together.
+    is one of the view's values for that field. Transactions are reduced to cells of a month,
+    region, category, gender and age band, on which all fields rest. The few cells are matched
+    against the views, which gives each cell its set of views. A customer's sets are united first
+    and spread out over the views once, so rows never multiply by cells and views together.
     """
-    fields = list(VIEW_FIELDS)
-    keyed = tx.select(*[v.alias(k) for k, v in view_field_values().items()], "customer_id", "total_amount", "profit")
-    cells = keyed.groupBy(*fields).agg(
-        F.sum("total_amount").alias("revenue"), F.sum("profit").alias("profit"), F.count(F.lit(1)).alias("orders"))
-    chosen = views.select("view_id", "field", "value").distinct()
-    needed = chosen.groupBy("view_id").agg(F.countDistinct("field").alias("named"))
-    values = F.explode(F.array(*[F.struct(F.lit(k).alias("field"), F.col(k).alias("value")) for k in fields])).alias("fv")
-    matched = (cells.select(F.struct(*fields).alias("cell"), "revenue", "profit", "orders", values)
-               .select("cell", "revenue", "profit", "orders", "fv.field", "fv.value").join(chosen, ["field", "value"])
-               .groupBy("cell", "view_id").agg(F.count(F.lit(1)).alias("hits"), *[F.first(c).alias(c) for c in ("revenue", "profit", "orders")])
-               .join(needed, "view_id").filter(F.col("hits") == F.col("named")))
+    keys = ["_month", "region", "product_category", "gender", "age_group"]
+    keyed = tx.select(F.trunc("date", "month").alias("_month"), *keys[1:], "customer_id", "total_amount", "profit")
+    calendar = calendar_columns(F.col("_month"))
+    cells = keyed.groupBy(*keys).agg(
+        F.sum("total_amount").alias("revenue"), F.sum("profit").alias("profit"), F.count(F.lit(1)).alias("orders")
+    ).withColumns({c: calendar[c] for c in ("year", "quarter", "month", "month_name")}).withColumn("date", F.col("_month"))
+    named = lambda k: F.coalesce(F.bool_or(F.col("field") == k), F.lit(False))
+    wanted = views.groupBy("view_id").agg(
+        *[named(k).alias(f"names_{k}") for k in VIEW_FIELDS],
+        *[F.collect_set(F.when(F.col("field") == k, F.col("value"))).alias(f"of_{k}") for k in VIEW_FIELDS],
+        F.count_if(~F.col("field").isin(*VIEW_FIELDS)).alias("unknown"), F.count("field").alias("named"))
+    chosen = (F.col("unknown") == 0) & (F.col("named") > 0)
+    for k, value in view_field_values().items():
+        chosen = chosen & (~F.col(f"names_{k}") | F.array_contains(f"of_{k}", value))
+    matched = cells.join(F.broadcast(wanted), chosen)
     measures = matched.groupBy("view_id").agg(*[F.sum(c).alias(c) for c in ("revenue", "profit", "orders")])
-    sets = matched.groupBy("cell").agg(F.sort_array(F.collect_set("view_id")).alias("views"))
+    sets = broadcast_if_small(matched.groupBy(*keys).agg(F.sort_array(F.collect_set("view_id")).alias("views")))
     same_cell = F.lit(True)
-    for k in fields:
-        same_cell = same_cell & keyed[k].eqNullSafe(sets["cell"][k])
+    for k in keys:
+        same_cell = same_cell & keyed[k].eqNullSafe(sets[k])
     customers = (keyed.join(sets, same_cell).filter(F.col("customer_id").isNotNull())
                  .groupBy("customer_id").agg(F.collect_set("views").alias("views"))
                  .select(F.explode(F.array_distinct(F.flatten("views"))).alias("view_id"))

@@ -402,8 +402,10 @@ def region_category_matrix(spark: SparkSession, d: str) -> DataFrame:
 
 
 def dashboard_slice(spark: SparkSession, d: str) -> DataFrame:
+    """The views look at the sales twice, so these are joined once and stored."""
     views = broadcast_if_small(read_table(spark, d, "saved_views"))
-    return dashboard.dashboard_slice(sales_transactions(spark, d), views)
+    sales = _wh(spark, d, materialize=True).sales_transactions(P).select(*dashboard.VIEW_COLUMNS)
+    return dashboard.dashboard_slice(_written(spark, sales, "view_sales"), views)
 
 
 def price_distribution(spark: SparkSession, d: str) -> DataFrame:

@@ -55,3 +55,8 @@ def test_repeated_ids_go_to_the_feed(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_views_read_stored_sales(spark, small_dir):
+    files = runs.dashboard_slice(spark, small_dir).inputFiles()
+    assert files and not any("pos_feed" in f for f in files)
