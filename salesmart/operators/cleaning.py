@@ -118,13 +118,14 @@ def judged_transactions(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
     ``step`` is ``kept`` for the rows of :func:`clean_rows`, ``not_positive`` for those that step 3
     drops, and ``bad_date`` where no line has a date. ``lines`` and ``dated_lines`` count the
     transaction's lines, so that :func:`audit_of` needs no second look at the feed."""
-    parsed = trim_text(extract_feed(raw, params))
+    # Of the supplied total only the test matters, since the total is recomputed.
+    parsed = trim_text(extract_feed(raw, params)).withColumn("positive", is_positive()).drop("total_amount")
     dated = F.col("date").isNotNull()
     rest = [c for c in parsed.columns if c not in ("transaction_id", *ORDER_KEY)]
     firsts = parsed.groupBy("transaction_id").agg(
         F.min(F.when(dated, F.struct(*ORDER_KEY, *rest))).alias("_first"),
         F.count(F.lit(1)).alias("lines"), F.count_if(dated).alias("dated_lines"))
-    step = F.when(F.col("date").isNull(), "bad_date").when(is_positive(), "kept").otherwise("not_positive")
+    step = F.when(F.col("date").isNull(), "bad_date").when(F.col("positive"), "kept").otherwise("not_positive")
     judged = firsts.select("transaction_id", "_first.*", "lines", "dated_lines").withColumn("step", step)
     return standardize_text(recompute_total(judged)).select(
         *CLEAN_COLUMNS, *LINEAGE_COLUMNS, *further_columns(raw), "lines", "dated_lines", "step")

@@ -52,13 +52,12 @@ def date_dimension(clean: DataFrame) -> DataFrame:
 def customer_dimension(rows: DataFrame) -> DataFrame:
     """Each customer's gender, age and age band from their first clean row in file order.
 
-    ``rows`` are enriched clean rows with lineage. ``min_by`` is combined map-side,
+    ``rows`` are enriched clean rows with lineage. ``min`` is combined map-side,
     so the walk-in house account that holds a large share of all sales is reduced
     in every partition before the shuffle.
     """
     return (rows.groupBy("customer_id")
-            .agg(F.min_by(F.struct("gender", "age", "age_group"),
-                          F.struct("batch_id", "line_no")).alias("_first"))
+            .agg(F.min(F.struct("batch_id", "line_no", "gender", "age", "age_group")).alias("_first"))
             .select("customer_id", "_first.gender", "_first.age", "_first.age_group"))
 
 

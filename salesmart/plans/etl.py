@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from salesmart.config import DEFAULT, Params
 from salesmart.operators import cleaning, dimensions, features, rollups
-from salesmart.plans.warehouse import FACT_MONTH, Warehouse, by_month, write_fact
+from salesmart.plans.warehouse import ALIKE, FACT_MONTH, Warehouse, by_month, write_fact
 from salesmart.schemas import FEED_COLUMNS
 from salesmart.session import broadcast_if_small
 from salesmart.sources.sinks import write_csv, write_table
@@ -46,7 +46,8 @@ def load_clean_rows(spark: SparkSession, feed: DataFrame, out: str, params: Para
     """Read the feed once, save it cleaned and enriched, and return the clean rows and the audit,
     both read back from storage."""
     judged = cleaning.judged_transactions(feed, params)
-    write_table(judged, f"{out}/transactions", ["step"])
+    # Like rows side by side compress better, here and in all that is derived from this copy.
+    write_table(judged.sortWithinPartitions("step", *ALIKE), f"{out}/transactions", ["step"])
     judged = spark.read.schema(judged.schema).parquet(f"{out}/transactions")
     rows = judged.where("step = 'kept'").drop("step", "lines", "dated_lines")
     enriched_rows = features.enrich(rows, params)

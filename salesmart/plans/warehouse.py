@@ -19,6 +19,8 @@ from salesmart.session import broadcast_if_small, scratch_path
 from salesmart.sources.sinks import write_table
 
 FACT_MONTH = "sale_month"
+# The order in which stored sales take the least space.
+ALIKE = ("date", "product_category", "price_per_unit", "region", "gender")
 TABLE_NAMES = ("dim_region", "dim_date", "dim_customers", "dim_products", "fact_sales",
                "agg_monthly_kpis", "agg_category_performance", "agg_region_performance")
 
@@ -32,7 +34,8 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 
 def by_month(rows: DataFrame, date: str) -> DataFrame:
     """Rows laid out by sale month; large months are split over several files."""
-    return rows.withColumn(FACT_MONTH, F.date_format(date, "yyyy-MM")).hint("rebalance", FACT_MONTH).sortWithinPartitions(FACT_MONTH, date)
+    return rows.withColumn(FACT_MONTH, F.date_format(date, "yyyy-MM")).hint("rebalance", FACT_MONTH).sortWithinPartitions(
+        FACT_MONTH, date, *[c for c in ALIKE if c in rows.columns and c != date])
 
 
 def write_by_month(rows: DataFrame, date: str, path: str) -> None:

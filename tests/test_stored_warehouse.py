@@ -26,6 +26,12 @@ def test_every_table_answers_by_name(spark, path):
     assert stored.enriched.count() == stored.fact_sales.count()
 
 
+def test_like_sales_are_stored_side_by_side(spark, path):
+    for file in spark.read.parquet(f"{path}/transactions/step=kept").inputFiles():
+        dates = [r.date for r in spark.read.parquet(file).collect()]
+        assert dates == sorted(dates)
+
+
 def test_weekends_by_state_add_up_to_region_revenue(spark, path, small_dir):
     states = warehouse_sql(spark, path, runs.WEEKENDS_BY_STATE).collect()
     assert sum(r.revenue for r in states) == sum(r.revenue for r in runs.region_revenue(spark, small_dir).collect())
